@@ -143,7 +143,7 @@ def shop_deploy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_STAGED_CTES = """
+STAGED_CTES = """
 stg_customers AS (SELECT id AS customer_id, first_name, last_name FROM raw_customers),
 stg_orders AS (SELECT id AS order_id, user_id AS customer_id, order_date, status FROM raw_orders),
 stg_payments AS (
@@ -151,7 +151,7 @@ stg_payments AS (
          (amount::DECIMAL(18,0) * 0.01)::DECIMAL(18,2) AS amount
   FROM raw_payments)"""
 
-_ORDER_CTES = _STAGED_CTES + """,
+ORDER_CTES = STAGED_CTES + """,
 payments AS (
   SELECT order_id,
     sum(CASE WHEN payment_method = 'bank_transfer' THEN amount ELSE 0 END)::DECIMAL(28,2) AS bank_transfer_amount,
@@ -166,7 +166,7 @@ orders AS (
          p.bank_transfer_amount, p.credit_card_amount, p.coupon_amount, p.gift_card_amount
   FROM stg_orders o LEFT JOIN payments p ON o.order_id = p.order_id)"""
 
-_CUSTOMER_CTES = _ORDER_CTES + """,
+CUSTOMER_CTES = ORDER_CTES + """,
 history AS (
   SELECT customer_id, min(order_date) AS first_order_date, max(order_date) AS most_recent_order_date,
          count(order_id) AS number_of_orders, sum(amount)::DECIMAL(28,2) AS lifetime_value
@@ -183,16 +183,16 @@ tiers AS (
          lifetime_value, number_of_orders
   FROM customers)"""
 
-STAGE_CUSTOMERS_SQL = f"WITH {_STAGED_CTES} SELECT * FROM stg_customers"
-STAGE_ORDERS_SQL = f"WITH {_STAGED_CTES} SELECT * FROM stg_orders"
-STAGE_PAYMENTS_SQL = f"WITH {_STAGED_CTES} SELECT * FROM stg_payments"
-PAYMENTS_BY_METHOD_SQL = f"WITH {_ORDER_CTES} SELECT * FROM payments"
-ORDER_FACTS_SQL = f"WITH {_ORDER_CTES} SELECT * FROM orders"
-PUBLIC_ORDERS_SQL = f"WITH {_ORDER_CTES} SELECT order_id, customer_id, order_date, status, amount FROM orders"
-CUSTOMER_ORDER_HISTORY_SQL = f"WITH {_CUSTOMER_CTES} SELECT * FROM history"
-CUSTOMER_FACTS_SQL = f"WITH {_CUSTOMER_CTES} SELECT * FROM customers"
-CUSTOMER_TIERS_SQL = f"WITH {_CUSTOMER_CTES} SELECT * FROM tiers"
-CUSTOMER_TIER_ROLLUP_SQL = f"""WITH {_CUSTOMER_CTES}
+STAGE_CUSTOMERS_SQL = f"WITH {STAGED_CTES} SELECT * FROM stg_customers"
+STAGE_ORDERS_SQL = f"WITH {STAGED_CTES} SELECT * FROM stg_orders"
+STAGE_PAYMENTS_SQL = f"WITH {STAGED_CTES} SELECT * FROM stg_payments"
+PAYMENTS_BY_METHOD_SQL = f"WITH {ORDER_CTES} SELECT * FROM payments"
+ORDER_FACTS_SQL = f"WITH {ORDER_CTES} SELECT * FROM orders"
+PUBLIC_ORDERS_SQL = f"WITH {ORDER_CTES} SELECT order_id, customer_id, order_date, status, amount FROM orders"
+CUSTOMER_ORDER_HISTORY_SQL = f"WITH {CUSTOMER_CTES} SELECT * FROM history"
+CUSTOMER_FACTS_SQL = f"WITH {CUSTOMER_CTES} SELECT * FROM customers"
+CUSTOMER_TIERS_SQL = f"WITH {CUSTOMER_CTES} SELECT * FROM tiers"
+CUSTOMER_TIER_ROLLUP_SQL = f"""WITH {CUSTOMER_CTES}
 SELECT customer_tier, count(*) AS customer_count,
        sum(lifetime_value)::DOUBLE / count(*) AS avg_lifetime_value,
        sum(number_of_orders)::DOUBLE / count(*) AS avg_orders_per_customer,
@@ -201,7 +201,7 @@ FROM tiers GROUP BY customer_tier"""
 
 
 def _measures_sql(key: str, total_name: str) -> str:
-    return f"""WITH {_ORDER_CTES}
+    return f"""WITH {ORDER_CTES}
 SELECT {key}, count(order_id) AS orders_count, count(DISTINCT customer_id) AS customers_count,
        sum(amount)::DECIMAL(28,2) AS {total_name},
        sum(amount)::DOUBLE / count(*) AS avg_order_value
@@ -210,10 +210,10 @@ FROM orders GROUP BY {key}"""
 
 DAILY_REVENUE_SQL = _measures_sql("order_date", "gross_revenue")
 ORDER_STATUS_SUMMARY_SQL = _measures_sql("status", "total_amount")
-CHECK_UNIQUE_SQL = f"""WITH {_STAGED_CTES}
+CHECK_UNIQUE_SQL = f"""WITH {STAGED_CTES}
 SELECT order_id, count(*) AS occurrences FROM stg_orders
 WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
-CHECK_NOT_NULL_SQL = f"WITH {_STAGED_CTES} SELECT * FROM stg_orders WHERE customer_id IS NULL"
+CHECK_NOT_NULL_SQL = f"WITH {STAGED_CTES} SELECT * FROM stg_orders WHERE customer_id IS NULL"
 
 
 def _check_rows_sql() -> str:
@@ -234,7 +234,7 @@ def _check_rows_sql() -> str:
         rows.append(f"SELECT '{model}' AS model, '{column}' AS column_name, '{kind}' AS check_name, "
                     f"{failures} AS failures")
     union = "\nUNION ALL ".join(rows)
-    return f"""WITH {_CUSTOMER_CTES},
+    return f"""WITH {CUSTOMER_CTES},
 daily AS (SELECT order_date FROM orders GROUP BY order_date),
 status_sum AS (SELECT status FROM orders GROUP BY status),
 results AS ({union})
@@ -242,7 +242,7 @@ SELECT model, column_name, check_name, failures, failures = 0 AS passed FROM res
 
 
 SHOP_CHECKS_SQL = _check_rows_sql()
-SHOP_BUILD_SQL = f"""WITH {_CUSTOMER_CTES}
+SHOP_BUILD_SQL = f"""WITH {CUSTOMER_CTES}
 SELECT 'stg_customers' AS model, 'view' AS materialization, (SELECT count(*) FROM stg_customers) AS row_count
 UNION ALL SELECT 'stg_orders', 'view', (SELECT count(*) FROM stg_orders)
 UNION ALL SELECT 'stg_payments', 'view', (SELECT count(*) FROM stg_payments)
