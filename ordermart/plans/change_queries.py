@@ -225,3 +225,10 @@ r AS (SELECT DISTINCT change_id, request_key FROM impact_reports)
 SELECT change_id, request_key, 'request_without_report' AS gap FROM (SELECT * FROM w EXCEPT SELECT * FROM r)
 UNION ALL
 SELECT change_id, request_key, 'report_without_request' FROM (SELECT * FROM r EXCEPT SELECT * FROM w)"""
+
+
+def change_comment_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change set's review comment as Markdown parts under the comment size limit."""
+    from ordermart.plans.reporting import comment_markdown
+
+    return comment_markdown(read_change_tables(spark, tables_dir))

@@ -72,3 +72,77 @@ class CommittedParts:
             f"{self.path}/_commits"
         )
         return n
+
+
+class BatchLog:
+    """Several tables advanced together, one numbered batch at a time, under one commit log.
+
+    A batch writes its part of each table to ``<path>/<table>/n=<batch>`` and is
+    then committed with a mark (a stream batch id or a high-water mark).
+    Append tables are the union of their committed parts; latest tables are the
+    part of the newest committed batch; bucketed tables keep, per bucket, the
+    part of the newest committed batch that rewrote that bucket, so a batch
+    rewrites only the buckets it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._log = CommittedParts(spark, f"{self.path}/_log", T.StructType([]), mode="append")
+
+    def last(self) -> tuple[int, str | None] | None:
+        return self._log.last()
+
+    def next_batch(self) -> int:
+        last = self.last()
+        return 1 if last is None else last[0] + 1
+
+    def _committed_numbers(self) -> DataFrame:
+        return self._log.committed().select(F.col("n"))
+
+    def write(self, table: str, n: int, df: DataFrame, bucket_by: str | None = None, buckets: int = 0) -> None:
+        out = f"{self.path}/{table}/n={n}"
+        if bucket_by is None:
+            df.write.mode("overwrite").parquet(out)
+        else:
+            df.withColumn("bucket", bucket_of(F.col(bucket_by), buckets)).write.mode("overwrite").partitionBy(
+                "bucket"
+            ).parquet(out)
+
+    def commit(self, n: int, mark: str | None) -> None:
+        self.spark.createDataFrame([(n, mark)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/_log/_commits"
+        )
+
+    def _parts(self, table: str, schema: T.StructType, extra: list[T.StructField]) -> DataFrame:
+        full = T.StructType(schema.fields + extra)
+        try:
+            return self.spark.read.schema(full).option("basePath", f"{self.path}/{table}").parquet(
+                f"{self.path}/{table}"
+            )
+        except Exception as err:  # the table has no part yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], full)
+            raise
+
+    def read_append(self, table: str, schema: T.StructType) -> DataFrame:
+        parts = self._parts(table, schema, [T.StructField("n", T.LongType())])
+        return parts.join(self._committed_numbers(), on="n", how="left_semi").select(*schema.fieldNames())
+
+    def read_latest(self, table: str, schema: T.StructType) -> DataFrame:
+        last = self.last()
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{table}/n={last[0]}")
+
+    def read_bucketed(self, table: str, schema: T.StructType) -> DataFrame:
+        parts = self._parts(
+            table, schema, [T.StructField("n", T.LongType()), T.StructField("bucket", T.IntegerType())]
+        )
+        committed = parts.join(self._committed_numbers(), on="n", how="left_semi")
+        newest = committed.groupBy("bucket").agg(F.max("n").alias("n"))
+        return committed.join(F.broadcast(newest), on=["bucket", "n"], how="left_semi").select(*schema.fieldNames())
+
+
+def bucket_of(key, buckets: int):
+    """Stable bucket of a key; NULL keys share one bucket."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
