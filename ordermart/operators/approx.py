@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps estimates
-# well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's register count.  At 2^12 registers the relative
+# error is about 1.6%, and small sets are held as exact hash lists, so small
+# groups are counted exactly instead of suffering register collisions.
+SKETCH_LG_K = 12
 # Quantile sketch accuracy: rank error about 1 / accuracy of the group's rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_customers(stg_orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per order date: exact order count and approximate distinct customers."""
-    return stg_orders.groupBy("order_date").agg(
+def approx_daily_customers(stg_orders: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per order date: exact order count and approximate distinct customers from an HLL sketch.
+
+    The sketches are mergeable, so partial sketches per partition combine in the
+    shuffle and no date ever gathers its customer ids in one place.
+    """
+    grouped = stg_orders.groupBy("order_date").agg(
         F.count("order_id").alias("orders_count"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+        F.hll_sketch_agg("customer_id", lg_k).alias("_sketch"),
+    )
+    return grouped.select(
+        "order_date", "orders_count", F.hll_sketch_estimate("_sketch").cast("long").alias("approx_customers")
     )
 
 

@@ -108,8 +108,10 @@ def _side_flags(hunk_list, side: str, start, end):
     def changed(h):
         return h[f"{side}_len"] > 0
 
+    # greatest and least skip NULLs, so a missing span is tested explicitly.
     inside = F.exists(
-        hunk_list, lambda h: changed(h) & (F.greatest(first(h), start) <= F.least(last(h), end))
+        hunk_list,
+        lambda h: changed(h) & start.isNotNull() & (F.greatest(first(h), start) <= F.least(last(h), end)),
     )
     outside = F.exists(
         hunk_list, lambda h: changed(h) & (start.isNull() | (first(h) < start) | (last(h) > end))

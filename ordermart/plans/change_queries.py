@@ -160,9 +160,9 @@ _OVERLAP_CTE = _HUNKS_CTE + """,
 spans AS (SELECT DISTINCT change_id, file_path, side, start_line, end_line FROM select_spans),
 flags AS (
   SELECT d.change_id, d.file_path,
-    coalesce(bool_or(h.base_len > 0 AND greatest(h.base_start, bs.start_line) <= least(h.base_start + h.base_len - 1, bs.end_line)), false) AS base_inside,
+    coalesce(bool_or(h.base_len > 0 AND bs.start_line IS NOT NULL AND greatest(h.base_start, bs.start_line) <= least(h.base_start + h.base_len - 1, bs.end_line)), false) AS base_inside,
     coalesce(bool_or(h.base_len > 0 AND (bs.start_line IS NULL OR h.base_start < bs.start_line OR h.base_start + h.base_len - 1 > bs.end_line)), false) AS base_outside,
-    coalesce(bool_or(h.head_len > 0 AND greatest(h.head_start, hs.start_line) <= least(h.head_start + h.head_len - 1, hs.end_line)), false) AS head_inside,
+    coalesce(bool_or(h.head_len > 0 AND hs.start_line IS NOT NULL AND greatest(h.head_start, hs.start_line) <= least(h.head_start + h.head_len - 1, hs.end_line)), false) AS head_inside,
     coalesce(bool_or(h.head_len > 0 AND (hs.start_line IS NULL OR h.head_start < hs.start_line OR h.head_start + h.head_len - 1 > hs.end_line)), false) AS head_outside
   FROM file_diffs d
   LEFT JOIN hunks h ON h.change_id = d.change_id AND h.file_path = d.file_path
