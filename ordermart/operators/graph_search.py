@@ -1,0 +1,188 @@
+"""Graph searches with a size-checked broadcast of the graph, roots spread over Spark tasks.
+
+A lineage graph is small next to the data it describes.  When its distinct edge
+count is within ``BROADCAST_EDGE_LIMIT`` (checked with a count before anything
+is broadcast), the edges are shipped to every executor once as compact integer
+arrays (CSR adjacency), and each Spark task runs breadth-first searches for its
+own share of the roots with vectorised numpy.  Only per-root results leave the
+tasks.  Larger graphs use the distributed level-by-level search of
+``operators.lineage`` instead.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+# Ship this module's helpers to Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BROADCAST_EDGE_LIMIT = 5_000_000
+
+
+class Graph:
+    """Node names in sorted order and a CSR adjacency over their positions."""
+
+    def __init__(self, names: np.ndarray, src: np.ndarray, dst: np.ndarray):
+        self.names = names
+        order = np.argsort(src, kind="stable")
+        self.indices = dst[order].astype(np.int64)
+        counts = np.bincount(src, minlength=len(names))
+        self.indptr = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+
+    def arrays(self) -> tuple:
+        """Plain arrays for broadcasting; :meth:`from_arrays` rebuilds the graph in a task."""
+        return self.names, self.indptr, self.indices
+
+    @classmethod
+    def from_arrays(cls, arrays: tuple) -> "Graph":
+        graph = cls.__new__(cls)
+        graph.names, graph.indptr, graph.indices = arrays
+        return graph
+
+    def reversed(self) -> "Graph":
+        return Graph(self.names, self.indices, self.indices_src())
+
+    def indices_src(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.names)), np.diff(self.indptr))
+
+    def distances(self, root: int) -> tuple[np.ndarray, bool]:
+        """Shortest edge counts from ``root`` (-1 when unreachable), and whether a path returns to it."""
+        dist = np.full(len(self.names), -1, dtype=np.int64)
+        dist[root] = 0
+        frontier = np.array([root], dtype=np.int64)
+        depth = 0
+        back_to_root = False
+        while frontier.size:
+            depth += 1
+            starts = self.indptr[frontier]
+            lens = self.indptr[frontier + 1] - starts
+            total = int(lens.sum())
+            if total == 0:
+                break
+            offsets = np.repeat(starts - np.cumsum(lens) + lens, lens) + np.arange(total)
+            nbrs = self.indices[offsets]
+            back_to_root = back_to_root or bool((nbrs == root).any())
+            nbrs = np.unique(nbrs[dist[nbrs] < 0])
+            dist[nbrs] = depth
+            frontier = nbrs
+        return dist, back_to_root
+
+
+def edge_count(edges: DataFrame) -> int:
+    return edges.count()
+
+
+def load_graph(edges: DataFrame) -> Graph:
+    """Build the graph from a (src, dst) DataFrame of string ids already checked to be small."""
+    table = edges.select("src", "dst").toArrow()
+    src = np.asarray(table.column("src").to_pylist(), dtype=object)
+    dst = np.asarray(table.column("dst").to_pylist(), dtype=object)
+    names = np.unique(np.concatenate([src, dst]).astype(str)) if len(src) else np.array([], dtype=str)
+    return Graph(names, np.searchsorted(names, src.astype(str)), np.searchsorted(names, dst.astype(str)))
+
+
+def fits_broadcast(edges: DataFrame, limit: int | None = None) -> bool:
+    """Whether the distinct edges are few enough to broadcast (counted before anything is collected)."""
+    return edge_count(edges) <= (BROADCAST_EDGE_LIMIT if limit is None else limit)
+
+
+def _positions(graph: Graph, ids: pd.Series) -> np.ndarray:
+    """Position of each id among the graph's nodes, -1 for ids that are not nodes."""
+    values = ids.astype(str).to_numpy()
+    if len(graph.names) == 0:
+        return np.full(len(values), -1)
+    pos = np.clip(np.searchsorted(graph.names, values), 0, len(graph.names) - 1)
+    return np.where(graph.names[pos] == values, pos, -1)
+
+
+def reach_pairs(roots: DataFrame, graph: Graph) -> DataFrame:
+    """(root, node, depth) for every node reachable from each root (string ids), the root excluded."""
+    shared = roots.sparkSession.sparkContext.broadcast(graph.arrays())
+    schema = T.StructType([
+        T.StructField("root", T.StringType()), T.StructField("node", T.StringType()),
+        T.StructField("depth", T.IntegerType()),
+    ])
+
+    def search(batches):
+        g = Graph.from_arrays(shared.value)
+        for batch in batches:
+            out_root, out_node, out_depth = [], [], []
+            for root, pos in zip(batch["root"], _positions(g, batch["root"])):
+                if pos < 0:
+                    continue
+                dist, _ = g.distances(int(pos))
+                hit = np.nonzero(dist > 0)[0]
+                out_root.append(np.full(hit.size, root, dtype=object))
+                out_node.append(g.names[hit].astype(object))
+                out_depth.append(dist[hit].astype(np.int32))
+            if out_root:
+                yield pd.DataFrame({"root": np.concatenate(out_root), "node": np.concatenate(out_node),
+                                    "depth": np.concatenate(out_depth)})
+
+    return roots.select("root").distinct().mapInPandas(search, schema)
+
+
+def reach_sizes(roots: DataFrame, graph: Graph) -> DataFrame:
+    """(root, downstream, max_depth) per root id: distinct reachable nodes and the furthest shortest depth."""
+    shared = roots.sparkSession.sparkContext.broadcast(graph.arrays())
+    schema = T.StructType([
+        T.StructField("root", T.StringType()), T.StructField("downstream", T.LongType()),
+        T.StructField("max_depth", T.IntegerType()),
+    ])
+
+    def search(batches):
+        g = Graph.from_arrays(shared.value)
+        for batch in batches:
+            counts, depths = [], []
+            for pos in _positions(g, batch["root"]):
+                if pos < 0:
+                    counts.append(0)
+                    depths.append(None)
+                    continue
+                dist, _ = g.distances(int(pos))
+                hit = dist[dist > 0]
+                counts.append(int(hit.size))
+                depths.append(int(hit.max()) if hit.size else None)
+            yield pd.DataFrame({"root": batch["root"], "downstream": counts,
+                                "max_depth": pd.array(depths, dtype="Int32")})
+
+    return roots.select("root").distinct().mapInPandas(search, schema)
+
+
+def cycle_members(nodes: DataFrame, graph: Graph) -> DataFrame:
+    """(node, component, component_size) for every node on a cycle.
+
+    A node is on a cycle when a search from it comes back to it; its component is
+    the set of nodes it reaches that also reach it.  The search for each node runs
+    in the task that holds the node.
+    """
+    shared = nodes.sparkSession.sparkContext.broadcast((graph.arrays(), graph.reversed().arrays()))
+    schema = T.StructType([
+        T.StructField("node", T.StringType()), T.StructField("component", T.StringType()),
+        T.StructField("component_size", T.LongType()),
+    ])
+
+    def search(batches):
+        forward, backward = (Graph.from_arrays(a) for a in shared.value)
+        for batch in batches:
+            rows = []
+            for node, pos in zip(batch["node"], _positions(forward, batch["node"])):
+                if pos < 0:
+                    continue
+                fwd, on_cycle = forward.distances(int(pos))
+                if not on_cycle:
+                    continue
+                bwd, _ = backward.distances(int(pos))
+                members = np.nonzero((fwd >= 0) & (bwd >= 0))[0]
+                rows.append((node, str(forward.names[members.min()]), int(members.size)))
+            if rows:
+                yield pd.DataFrame(rows, columns=["node", "component", "component_size"])
+
+    return nodes.select("node").distinct().mapInPandas(search, schema)
+
