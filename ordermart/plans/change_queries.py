@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import changes, impact
-from ordermart.plans.change_report import change_analysis, read_change_tables, run_change_report
+from ordermart.plans.change_report import (
+    change_analysis, read_change_tables, run_change_outputs, run_change_report, stage_reports,
+)
 from ordermart.session import new_run_folder
+from ordermart.sources.sinks import materialize_table
 from ordermart.sources.tables import read_table
 
 
@@ -43,8 +46,10 @@ def impact_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _analysis(spark, tables_dir).requests
 
 
-def _parsed(spark, tables_dir):
-    return impact.parsed_reports(read_table(spark, tables_dir, "impact_reports"))
+def _parsed(spark, tables_dir, job):
+    """Parsed reports stored once for the run, so the JSON is parsed a single time."""
+    parsed = impact.parsed_reports(read_table(spark, tables_dir, "impact_reports"))
+    return materialize_table(parsed, f"{new_run_folder(spark, job)}/parsed_reports")
 
 
 def read_impact_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,27 +57,33 @@ def read_impact_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_affected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return impact.merge_affected(_parsed(spark, tables_dir))
+    return impact.merge_affected(_parsed(spark, tables_dir, "merge_affected"))
+
+
+def _names(spark, tables_dir, job):
+    parsed = _parsed(spark, tables_dir, job)
+    affected = materialize_table(impact.merge_affected(parsed), f"{new_run_folder(spark, job)}/affected")
+    return parsed, affected, impact.impacted_names(parsed, affected)
 
 
 def impacted_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = _parsed(spark, tables_dir)
-    return impact.impacted_names(parsed, impact.merge_affected(parsed))
+    return _names(spark, tables_dir, "impacted_names")[2]
 
 
 def impact_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _analysis(spark, tables_dir).summary()
+    analysis = _analysis(spark, tables_dir)
+    names = stage_reports(analysis, new_run_folder(spark, "impact_summary"))
+    return analysis.summary(names)
 
 
 def impact_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = _parsed(spark, tables_dir)
-    affected = impact.merge_affected(parsed)
-    return impact.impact_details(parsed, affected, impact.impacted_names(parsed, affected))
+    parsed, affected, names = _names(spark, tables_dir, "impact_details")
+    return impact.impact_details(parsed, affected, names)
 
 
 def impact_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = _parsed(spark, tables_dir)
-    return impact.impact_by_project(parsed, impact.impacted_names(parsed, impact.merge_affected(parsed)))
+    parsed, _, names = _names(spark, tables_dir, "impact_by_project")
+    return impact.impact_by_project(parsed, names)
 
 
 def change_set_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,4 +242,5 @@ def change_comment_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each change set's review comment as Markdown parts under the comment size limit."""
     from ordermart.plans.reporting import comment_markdown
 
-    return comment_markdown(read_change_tables(spark, tables_dir))
+    outputs = run_change_outputs(spark, read_change_tables(spark, tables_dir), new_run_folder(spark, "comment"))
+    return comment_markdown(outputs)

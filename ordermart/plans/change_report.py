@@ -80,6 +80,15 @@ def read_change_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFr
     return read_tables(spark, tables_dir, CHANGE_TABLES)
 
 
+def stage_reports(analysis: ChangeAnalysis, target: str) -> DataFrame:
+    """Store the parsed reports and their impacted names once; later outputs read the stored tables.
+
+    Returns the stored names; ``analysis.parsed`` is switched to its stored copy.
+    """
+    analysis.parsed = materialize_table(analysis.parsed, f"{target}/_parsed_reports")
+    return materialize_table(analysis.names, f"{target}/_impacted_names")
+
+
 def run_change_report(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Write the per-file report, per-change-set stats and detail rows under ``target``.
 
@@ -87,10 +96,19 @@ def run_change_report(spark: SparkSession, tables: dict[str, DataFrame], target:
     parsed once.  Malformed reports become ``unparsable`` and fail no step.
     Returns a scan of the stored per-file report.
     """
+    return run_change_outputs(spark, tables, target)["report"]
+
+
+def run_change_outputs(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
+    """All stored outputs of the change report job, keyed by name."""
     analysis = change_analysis(tables)
-    analysis.parsed = materialize_table(analysis.parsed, f"{target}/_parsed_reports")
-    names = materialize_table(analysis.names, f"{target}/_impacted_names")
-    report = materialize_table(analysis.report(names), f"{target}/change_report")
-    materialize_table(analysis.stats(), f"{target}/change_set_stats")
-    materialize_table(analysis.details(names), f"{target}/impact_details")
-    return report
+    names = stage_reports(analysis, target)
+    out = {
+        "report": materialize_table(analysis.report(names), f"{target}/change_report"),
+        "stats": materialize_table(analysis.stats(), f"{target}/change_set_stats"),
+        "details": materialize_table(analysis.details(names), f"{target}/impact_details"),
+        "requests": materialize_table(analysis.requests, f"{target}/impact_requests"),
+    }
+    out["parsed"] = analysis.parsed
+    out["names"] = names
+    return out

@@ -52,14 +52,14 @@ def _line(order, text) -> F.Column:
     return F.struct(order.alias("o"), text.alias("text"))
 
 
-def comment_lines(tables: dict[str, DataFrame]) -> DataFrame:
-    """(change_id, sort key, text) for every line of every change set's comment."""
-    analysis = change_analysis(tables)
-    stats = analysis.stats()
-    report = analysis.report()
-    details = analysis.details()
-    requests = analysis.requests.join(
-        analysis.parsed.select("change_id", "request_key", "status"), on=["change_id", "request_key"], how="left"
+def comment_lines(outputs: dict[str, DataFrame]) -> DataFrame:
+    """(change_id, sort key, text) for every line of every change set's comment.
+
+    ``outputs`` are the stored change report outputs (``run_change_outputs``).
+    """
+    stats, report, details = outputs["stats"], outputs["report"], outputs["details"]
+    requests = outputs["requests"].join(
+        outputs["parsed"].select("change_id", "request_key", "status"), on=["change_id", "request_key"], how="left"
     )
 
     def key(section, file, block, request, line=None) -> F.Column:
@@ -151,9 +151,9 @@ def comment_lines(tables: dict[str, DataFrame]) -> DataFrame:
     ).unionByName(detail_rows, allowMissingColumns=True)
 
 
-def comment_markdown(tables: dict[str, DataFrame], limit: int = COMMENT_LIMIT) -> DataFrame:
+def comment_markdown(outputs: dict[str, DataFrame], limit: int = COMMENT_LIMIT) -> DataFrame:
     """(change_id, part, parts, body): each change set's comment in parts of at most ``limit`` characters."""
-    lines = comment_lines(tables).select("change_id", "o", "text")
+    lines = comment_lines(outputs).select("change_id", "o", "text")
     per_set = Window.partitionBy("change_id")
     ordered = per_set.orderBy("o")
     numbered = lines.select(
