@@ -83,3 +83,17 @@ def change_report_incremental(spark: SparkSession, tables_dir: str) -> DataFrame
 def _schema(spark, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STREAMING_ORDERS_UPSERT_SQL = """
+SELECT id, user_id, order_date, status, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS rn FROM raw_orders)
+WHERE rn = 1"""
+
+PAYMENTS_HOURLY_BY_METHOD_SQL = """
+SELECT date_trunc('hour', timezone('UTC', loaded_at)) AS window_start, paymentmethod AS payment_method,
+       count(*) AS payments, sum((amount::DECIMAL(18,0) * 0.01)::DECIMAL(18,2))::DECIMAL(28,2) AS amount,
+       count(DISTINCT orderid) AS orders
+FROM raw_payments GROUP BY ALL"""
