@@ -49,16 +49,23 @@ def marts_from_orders(stg: dict[str, DataFrame], orders: DataFrame) -> dict[str,
 
 
 def public_models(built: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    customers = public.public_customers(built["customers"])
-    tiers = public.customer_tiers(customers)
-    return {
-        "public_customers": customers,
-        "public_orders": public.public_orders(built["orders"]),
-        "public_daily_revenue": public.public_daily_revenue(built["daily_revenue"]),
-        "public_order_status_summary": public.public_order_status_summary(built["order_status_summary"]),
-        "public_customer_tiers": tiers,
-        "public_customer_rollup": public.customer_tier_rollup(tiers),
-    }
+    """The public views whose marts are in ``built``."""
+    views: dict[str, DataFrame] = {}
+    if "customers" in built:
+        customers = public.public_customers(built["customers"])
+        tiers = public.customer_tiers(customers)
+        views.update({
+            "public_customers": customers,
+            "public_customer_tiers": tiers,
+            "public_customer_rollup": public.customer_tier_rollup(tiers),
+        })
+    if "orders" in built:
+        views["public_orders"] = public.public_orders(built["orders"])
+    if "daily_revenue" in built:
+        views["public_daily_revenue"] = public.public_daily_revenue(built["daily_revenue"])
+    if "order_status_summary" in built:
+        views["public_order_status_summary"] = public.public_order_status_summary(built["order_status_summary"])
+    return views
 
 
 def shop_models(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -88,9 +95,8 @@ def build_shop(
         if name in marts_wanted:
             stored[name] = materialize_table(plan, f"{target}/{name}")
     models = {**stg, **stored}
-    if set(MARTS) <= set(stored):
-        for name, df in public_models(stored).items():
-            models[name] = publish_view(df, view_prefix + name)
+    for name, df in public_models(stored).items():
+        models[name] = publish_view(df, view_prefix + name)
     return models
 
 

@@ -85,33 +85,38 @@ def order_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- public views
 
-def _public(spark, tables_dir, job) -> dict[str, DataFrame]:
-    return shop.build_shop(spark, tables_dir, new_run_folder(spark, job), view_prefix=f"{job}__")
+def _public(spark, tables_dir, job, marts_wanted) -> dict[str, DataFrame]:
+    """Store only the marts a public view reads, then publish the view over them."""
+    return shop.build_shop(
+        spark, tables_dir, new_run_folder(spark, job), marts_wanted=marts_wanted, view_prefix=f"{job}__"
+    )
 
 
 def public_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Public customer interface: a view over the stored customers mart."""
-    return _public(spark, tables_dir, "public_customers")["public_customers"]
+    return _public(spark, tables_dir, "public_customers", ("customers",))["public_customers"]
 
 
 def public_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _public(spark, tables_dir, "public_orders")["public_orders"]
+    return _public(spark, tables_dir, "public_orders", ())["public_orders"]
 
 
 def public_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _public(spark, tables_dir, "public_daily_revenue")["public_daily_revenue"]
+    return _public(spark, tables_dir, "public_daily_revenue", ("daily_revenue",))["public_daily_revenue"]
 
 
 def public_order_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _public(spark, tables_dir, "public_order_status_summary")["public_order_status_summary"]
+    return _public(spark, tables_dir, "public_order_status_summary", ("order_status_summary",))[
+        "public_order_status_summary"
+    ]
 
 
 def customer_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _public(spark, tables_dir, "customer_tiers")["public_customer_tiers"]
+    return _public(spark, tables_dir, "customer_tiers", ("customers",))["public_customer_tiers"]
 
 
 def customer_tier_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _public(spark, tables_dir, "customer_tier_rollup")["public_customer_rollup"]
+    return _public(spark, tables_dir, "customer_tier_rollup", ("customers",))["public_customer_rollup"]
 
 
 # ---------------------------------------------------------------- checks and whole runs
