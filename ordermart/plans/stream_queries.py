@@ -52,7 +52,7 @@ def streaming_change_set_stats(spark: SparkSession, tables_dir: str) -> DataFram
     reports = _feed(spark, tables_dir, "impact_reports")
     run_available(jobs.start_change_set_stats(reports, f"{run}/tables", f"{run}/checkpoint", DRAIN))
     schema = "change_id BIGINT, reports BIGINT, succeeded BIGINT, failed BIGINT, unparsable BIGINT"
-    return jobs.read_latest_table(spark, f"{run}/tables", jobs.CHANGE_SET_OUTCOMES, _schema(spark, schema))
+    return jobs.read_merged_table(spark, f"{run}/tables", jobs.CHANGE_SET_OUTCOMES, _schema(spark, schema))
 
 
 def streaming_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,14 +99,16 @@ class BatchLog:
     def _committed_numbers(self) -> DataFrame:
         return self._log.committed().select(F.col("n"))
 
-    def write(self, table: str, n: int, df: DataFrame, bucket_by: str | None = None, buckets: int = 0) -> None:
+    def write(self, table: str, n: int, df: DataFrame, bucket_by=None, buckets: int = 0) -> None:
+        """Write batch ``n``'s part of ``table``; with ``bucket_by`` (a column name or list) it is bucketed."""
         out = f"{self.path}/{table}/n={n}"
         if bucket_by is None:
             df.write.mode("overwrite").parquet(out)
         else:
-            df.withColumn("bucket", bucket_of(F.col(bucket_by), buckets)).write.mode("overwrite").partitionBy(
-                "bucket"
-            ).parquet(out)
+            keys = [bucket_by] if isinstance(bucket_by, str) else list(bucket_by)
+            df.withColumn("bucket", bucket_of([F.col(k) for k in keys], buckets)).write.mode(
+                "overwrite"
+            ).partitionBy("bucket").parquet(out)
 
     def commit(self, n: int, mark: str | None) -> None:
         self.spark.createDataFrame([(n, mark)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
@@ -144,5 +146,6 @@ class BatchLog:
 
 
 def bucket_of(key, buckets: int):
-    """Stable bucket of a key; NULL keys share one bucket."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    """Stable bucket of a key column (or list of columns); NULL keys share one bucket."""
+    cols = key if isinstance(key, list) else [key]
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")

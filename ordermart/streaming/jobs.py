@@ -20,7 +20,7 @@ from ordermart.operators import marts, staging
 from ordermart.operators.history import latest_versions
 from ordermart.operators.impact import parsed_reports
 from ordermart.sources.tables import RAW_SCHEMAS
-from ordermart.sources.versioned import BatchLog
+from ordermart.sources.versioned import BatchLog, bucket_of
 
 BUCKETS = 16
 
@@ -36,14 +36,24 @@ def _already_applied(log: BatchLog, batch_id: int) -> bool:
     return last is not None and last[1] == str(batch_id)
 
 
+def _touched_buckets(log: BatchLog, table: str, changes: DataFrame, keys: list[str], schema):
+    """Current rows of the buckets that ``changes`` falls in, with the bucket list."""
+    buckets = changes.select(bucket_of([F.col(k) for k in keys], BUCKETS).alias("_b")).distinct()
+    current = log.read_bucketed(table, schema).withColumn("_b", bucket_of([F.col(k) for k in keys], BUCKETS))
+    return current.join(buckets, on="_b", how="left_semi").drop("_b")
+
+
 def merge_by_key(log: BatchLog, table: str, changes: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``table`` whose keys occur in ``changes`` and commit the batch once."""
+    """Replace the rows of ``table`` whose keys occur in ``changes`` and commit the batch once.
+
+    The table is bucketed by key, so a batch rewrites only the buckets its keys fall in.
+    """
     if _already_applied(log, batch_id):
         return
     n = log.next_batch()
-    current = log.read_latest(table, changes.schema)
+    current = _touched_buckets(log, table, changes, keys, changes.schema)
     merged = _null_safe_anti(current, changes, keys).unionByName(changes)
-    log.write(table, n, merged)
+    log.write(table, n, merged, bucket_by=keys, buckets=BUCKETS)
     log.commit(n, str(batch_id))
 
 
@@ -67,16 +77,16 @@ def start_orders_upsert(orders_feed: DataFrame, target: str, checkpoint: str, tr
         if _already_applied(log, batch_id):
             return
         n = log.next_batch()
-        current = log.read_latest(ORDERS_CURRENT, batch.schema)
+        current = _touched_buckets(log, ORDERS_CURRENT, batch, ["id"], batch.schema)
         merged = latest_versions(current.unionByName(batch), "id", "loaded_at")
-        log.write(ORDERS_CURRENT, n, merged.select(*batch.columns))
+        log.write(ORDERS_CURRENT, n, merged.select(*batch.columns), bucket_by=["id"], buckets=BUCKETS)
         log.commit(n, str(batch_id))
 
     return _start(orders_feed, handle, checkpoint, trigger)
 
 
 def read_orders_current(spark, target: str) -> DataFrame:
-    return BatchLog(spark, target).read_latest(ORDERS_CURRENT, RAW_SCHEMAS["raw_orders"])
+    return BatchLog(spark, target).read_bucketed(ORDERS_CURRENT, RAW_SCHEMAS["raw_orders"])
 
 
 # ---------------------------------------------------------------- payments by method
@@ -100,7 +110,7 @@ def start_payments_by_method(payments_feed: DataFrame, target: str, checkpoint:
 
 
 def read_payments_by_method(spark, target: str, schema: T.StructType) -> DataFrame:
-    return BatchLog(spark, target).read_latest(PAYMENTS_BY_ORDER, schema)
+    return BatchLog(spark, target).read_bucketed(PAYMENTS_BY_ORDER, schema)
 
 
 # ---------------------------------------------------------------- change set outcomes
@@ -181,7 +191,7 @@ def start_payments_hourly(payments_feed: DataFrame, target: str, checkpoint: str
                 F.count(F.lit(1)).alias("orders"),
             )
         )
-        current = log.read_latest(HOURLY, HOURLY_SCHEMA)
+        current = _touched_buckets(log, HOURLY, delta, HOURLY_KEYS, HOURLY_SCHEMA)
         touched = _null_safe_semi(current, delta, HOURLY_KEYS)
         combined = touched.unionByName(delta).groupBy(*HOURLY_KEYS).agg(
             F.sum("payments").cast("long").alias("payments"),
@@ -189,7 +199,7 @@ def start_payments_hourly(payments_feed: DataFrame, target: str, checkpoint: str
             F.sum("orders").cast("long").alias("orders"),
         )
         merged = _null_safe_anti(current, delta, HOURLY_KEYS).unionByName(combined)
-        log.write(HOURLY, n, merged)
+        log.write(HOURLY, n, merged, bucket_by=HOURLY_KEYS, buckets=BUCKETS)
         log.commit(n, str(batch_id))
 
     return _start(rows, handle, checkpoint, trigger)
@@ -203,8 +213,9 @@ def _null_safe_semi(current: DataFrame, changes: DataFrame, keys: list[str]) ->
 
 
 def read_payments_hourly(spark, target: str) -> DataFrame:
-    return BatchLog(spark, target).read_latest(HOURLY, HOURLY_SCHEMA)
+    return BatchLog(spark, target).read_bucketed(HOURLY, HOURLY_SCHEMA)
 
 
-def read_latest_table(spark, target: str, table: str, schema: T.StructType) -> DataFrame:
-    return BatchLog(spark, target).read_latest(table, schema)
+def read_merged_table(spark, target: str, table: str, schema: T.StructType) -> DataFrame:
+    """A table kept by :func:`merge_by_key`."""
+    return BatchLog(spark, target).read_bucketed(table, schema)
