@@ -53,30 +53,44 @@ def apply_batch(log: BatchLog, new_orders: DataFrame, new_payments: DataFrame, m
                 mart: bool = True, daily: bool = False) -> int:
     """Fold one batch of staged order and payment rows into the state and commit it; returns its number."""
     n = log.next_batch()
-    all_orders = log.read_append(ORDER_ROWS, STG_ORDER_SCHEMA).unionByName(new_orders)
-    all_payments = log.read_append(PAYMENT_ROWS, STG_PAYMENT_SCHEMA).unionByName(new_payments)
     touched = new_orders.select("order_id").unionByName(new_payments.select("order_id")).distinct()
-    touched_orders = _match(["order_id"], all_orders, touched, "left_semi")
-
-    def facts_of(orders: DataFrame) -> DataFrame:
-        paid = all_payments.join(orders.select("order_id").where(F.col("order_id").isNotNull()).distinct(),
-                                 on="order_id", how="left_semi")
+    touched_buckets = [int(r[0]) for r in touched.select(
+        bucket_of(F.col("order_id"), MART_BUCKETS).alias("b")).distinct().collect()]
+
+    def history(table: str, schema, new_rows: DataFrame, only_touched: bool) -> DataFrame:
+        # The logs are bucketed by order id; a batch reads only the buckets of the orders it touches.
+        stored = log.read_append(table, schema, bucketed=True)
+        if only_touched:
+            stored = stored.where(F.col("bucket").isin(touched_buckets))
+        return stored.drop("bucket").unionByName(new_rows)
+
+    touched_orders = _match(
+        ["order_id"], history(ORDER_ROWS, STG_ORDER_SCHEMA, new_orders, True), touched, "left_semi"
+    )
+
+    def facts_of(orders: DataFrame, payments: DataFrame) -> DataFrame:
+        paid = payments.join(orders.select("order_id").where(F.col("order_id").isNotNull()).distinct(),
+                             on="order_id", how="left_semi")
         return marts.order_facts(orders, marts.payments_by_method(paid))
 
     if mart:
         current = log.read_bucketed(MART, MART_SCHEMA).withColumn("_b", bucket_of(F.col("order_id"), MART_BUCKETS))
         buckets = touched.select(bucket_of(F.col("order_id"), MART_BUCKETS).alias("_b")).distinct()
         kept = _match(["order_id"], current.join(buckets, on="_b", how="left_semi"), touched, "left_anti")
-        rewritten = kept.drop("_b").unionByName(facts_of(touched_orders))
+        touched_payments = history(PAYMENT_ROWS, STG_PAYMENT_SCHEMA, new_payments, True)
+        rewritten = kept.drop("_b").unionByName(facts_of(touched_orders, touched_payments))
         log.write(MART, n, rewritten, bucket_by="order_id", buckets=MART_BUCKETS)
     if daily:
         dates = touched_orders.select("order_date").distinct()
-        day_orders = _match(["order_date"], all_orders, dates, "left_semi")
-        recomputed = marts.daily_revenue(facts_of(day_orders))
+        day_orders = _match(
+            ["order_date"], history(ORDER_ROWS, STG_ORDER_SCHEMA, new_orders, False), dates, "left_semi"
+        )
+        day_payments = history(PAYMENT_ROWS, STG_PAYMENT_SCHEMA, new_payments, False)
+        recomputed = marts.daily_revenue(facts_of(day_orders, day_payments))
         current_daily = log.read_latest(DAILY, DAILY_SCHEMA)
         log.write(DAILY, n, _match(["order_date"], current_daily, dates, "left_anti").unionByName(recomputed))
-    log.write(ORDER_ROWS, n, new_orders)
-    log.write(PAYMENT_ROWS, n, new_payments)
+    log.write(ORDER_ROWS, n, new_orders, bucket_by="order_id", buckets=MART_BUCKETS)
+    log.write(PAYMENT_ROWS, n, new_payments, bucket_by="order_id", buckets=MART_BUCKETS)
     log.commit(n, mark)
     return n
 

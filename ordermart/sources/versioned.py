@@ -126,9 +126,18 @@ class BatchLog:
                 return self.spark.createDataFrame([], full)
             raise
 
-    def read_append(self, table: str, schema: T.StructType) -> DataFrame:
-        parts = self._parts(table, schema, [T.StructField("n", T.LongType())])
-        return parts.join(self._committed_numbers(), on="n", how="left_semi").select(*schema.fieldNames())
+    def read_append(self, table: str, schema: T.StructType, bucketed: bool = False) -> DataFrame:
+        """All committed parts of an append table; with ``bucketed`` the ``bucket`` column is kept.
+
+        Filtering a bucketed table on ``bucket`` prunes its folders, so a reader of
+        a few keys lists and scans only their buckets.
+        """
+        extra = [T.StructField("n", T.LongType())]
+        if bucketed:
+            extra.append(T.StructField("bucket", T.IntegerType()))
+        parts = self._parts(table, schema, extra)
+        keep = [*schema.fieldNames(), "bucket"] if bucketed else schema.fieldNames()
+        return parts.join(self._committed_numbers(), on="n", how="left_semi").select(*keep)
 
     def read_latest(self, table: str, schema: T.StructType) -> DataFrame:
         last = self.last()
