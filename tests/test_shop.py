@@ -23,6 +23,7 @@ def _raw(spark, customers, orders, payments):
     }
 
 
+# Made-up seed-sized shop rows for the test: five customers, eight orders, eight payments.
 SEED_CUSTOMERS = [(1, "Michael", "P."), (2, "Shawn", "M."), (3, "Kathleen", "P."), (4, "Jimmy", "C."), (5, "Katherine", "R.")]
 SEED_ORDERS = [
     (1, 1, d(2018, 1, 1), "returned"), (2, 3, d(2018, 1, 2), "completed"), (3, 94, d(2018, 1, 4), "completed"),
