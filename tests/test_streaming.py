@@ -93,3 +93,11 @@ def test_incremental_report_restart(spark, small, scratch):
     run_incremental_report(spark, tables, target, batch_size=3)
     report = run_incremental_report(spark, tables, target, batch_size=2)
     _same(report, change_queries.pr_change_report(spark, small))
+
+
+@pytest.mark.parametrize("name", ["streaming_orders_upsert", "payments_hourly_by_method"])
+def test_stream_queries_match_sql(spark, small, name):
+    from compare import assert_same
+    from ordermart.plans import stream_queries
+
+    assert_same(getattr(stream_queries, name)(spark, small), getattr(stream_queries, f"{name.upper()}_SQL"), small)
