@@ -56,7 +56,7 @@ def repeat_words(words: Column) -> Column:
 
     def starts(windows: Column) -> Column:
         def same(x: Column, i: Column) -> Column:
-            return F.coalesce(F.get(windows, i)["hash"] == x["hash"], F.lit(False))
+            return F.get(windows, i)["hash"] == x["hash"]
 
         twice = F.filter(windows, lambda x, i: same(x, i - 1) | same(x, i + 1))
         return F.sort_array(F.transform(twice, lambda x: x["start"]))
