@@ -23,7 +23,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 UNITS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Encoded words kept per task; the store is emptied when full.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 500_000
 KEPT_PAIRS = 1_000_000
 KEPT_WORD_CHARS = 64
 
@@ -47,14 +47,20 @@ class PieceCodec(dict):
         }
         self.ids = {self.model.id_to_piece(i): i for i in range(size) if i not in special}
         self.longest = max(map(len, self.ids), default=1)
+        self.texts = {i: piece.replace(MARK, " ") for piece, i in self.ids.items()}
+        #: Lengths of the pieces that end with each two characters, longest first.
+        lengths: dict[str, set[int]] = {}
+        for piece in self.ids:
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        self.lengths = {tail: (*sorted(sizes | {1}, reverse=True),) for tail, sizes in lengths.items()}
         self.byte_ids = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes = [b"" if i in special else self.model.id_to_piece(i).replace(MARK, " ").encode() for i in range(size)]
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
         self.pairs: dict[tuple[int, int], bool] = {}
 
-    def __missing__(self, unit: str) -> list[int]:
-        ids = list(self.viterbi(unit))
+    def __missing__(self, unit: str) -> tuple[int, ...]:
+        ids = tuple(self.viterbi(unit))
         if len(unit) <= KEPT_WORD_CHARS:
             if len(self) >= KEPT_WORDS:
                 self.clear()
@@ -69,9 +75,8 @@ class PieceCodec(dict):
         if known is None:
             if len(self.pairs) >= KEPT_PAIRS:
                 self.pairs.clear()
-            text = self.model.id_to_piece(left) + self.model.id_to_piece(right)
             # A line break first: the model puts a space before a text, which must not join these pieces.
-            ids = self.model.encode("\n" + text.replace(MARK, " "))
+            ids = self.model.encode("\n" + self.texts[left] + self.texts[right])
             known = self.pairs[left, right] = ids[-2:] == [left, right]
         return known
 
@@ -79,11 +84,17 @@ class PieceCodec(dict):
         """Ids of ``text``, given out as soon as all surviving paths share a boundary."""
         base, pieces, backs = 0, [-1], [0]  # of boundaries from ``base`` on: the surviving piece, and its start
         window = 4 * self.longest
+        known, pairs = self.ids.get, self.pairs
         for end in range(1, len(text) + 1):
-            for start in range(max(base, end - self.longest), end):
-                piece = self.ids.get(text[start:end], -1)
-                if (piece >= 0 or start == end - 1) and self.stand(pieces[start - base], piece):
-                    break
+            for size in self.lengths.get(text[max(0, end - 2) : end], (1,)):
+                start = end - size
+                if start < base:
+                    continue
+                piece = known(text[start:end], -1)
+                if piece >= 0 or size == 1:
+                    left = pieces[start - base]
+                    if pairs.get((left, piece)) or self.stand(left, piece):
+                        break
             pieces.append(piece)
             backs.append(start)
             if end - base >= window and (shared := self.shared_boundary(base, end, backs)) > base:
