@@ -19,9 +19,9 @@ WINDOW = 50
 #: Each window is filed under the least hash of the strings of this length in it.
 GRAM = 16
 #: Bytes that are hashed at a time within a block.
-SLICE = 1 << 20
+SLICE = 1 << 18
 #: Text bytes for each shard of the search.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).max
 
 BLOCKS = "ids array<long>, bounds array<long>, data binary"
@@ -86,6 +86,13 @@ def text_blocks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(pack, BLOCKS).withColumn("block", F.monotonically_increasing_id())
 
 
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, as a block and what was found for it take megabytes."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
 def opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids = np.array([NO_ID if i is None else i for i in row["ids"]], np.int64)
     return np.frombuffer(row["data"], np.uint8), np.array(row["bounds"], np.int64), ids
@@ -104,7 +111,7 @@ def filed_runs(blocks: DataFrame, shards: int) -> DataFrame:
     """Each block's distinct run texts with their smallest document, packed by shard."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in single_rows(batches):
             runs = window_runs(*opened(row))
             own, _ = runs.earliest()
             out = [
@@ -162,7 +169,7 @@ def texts_to_compare(blocks: DataFrame, found: DataFrame, shards: int) -> DataFr
     """The bytes of each block's runs that need comparing, packed by shard."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in single_rows(batches):
             data, bounds, ids = opened(row)
             runs = window_runs(data, bounds, ids)
             wanted = np.concatenate([np.frombuffer(x["runs"], np.uint64)[np.frombuffer(x["compare"], bool)] for x in row["found"]])
@@ -210,9 +217,9 @@ def earliest_documents(table: pa.Table) -> pa.Table:
     sorted_starts = sorted_starts[owner[sorted_starts] >= 0]
     views = np.lib.stride_tricks.sliding_window_view(whole, WINDOW)
     fresh = np.ones(len(sorted_starts), bool)
-    for at in range(1, len(sorted_starts), SLICE // 8):
-        part = sorted_starts[at - 1 : at + SLICE // 8]
-        fresh[at : at + SLICE // 8] = (views[part[1:]] != views[part[:-1]]).any(axis=1)
+    for at in range(1, len(sorted_starts), SLICE // 4):
+        part = sorted_starts[at - 1 : at + SLICE // 4]
+        fresh[at : at + SLICE // 4] = (views[part[1:]] != views[part[:-1]]).any(axis=1)
     lows = np.minimum.reduceat(doc[one][owner[sorted_starts]], np.flatnonzero(fresh))
     low = np.zeros(len(whole), np.int64)
     low[sorted_starts] = lows[np.cumsum(fresh) - 1]
@@ -272,7 +279,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     compared = stored(picked.groupBy("shard").applyInArrow(earliest_documents, LOWS), "compared")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in single_rows(batches):
             gone, out = covered_bytes(row), []
             data = np.frombuffer(row["data"], np.uint8)
             for doc_id, low, high in zip(row["ids"], row["bounds"], row["bounds"][1:], strict=False):
