@@ -21,7 +21,7 @@ GRAM = 16
 #: Bytes that are hashed at a time within a block.
 SLICE = 1 << 18
 #: Text bytes for each shard of the search.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).max
 
 BLOCKS = "ids array<long>, bounds array<long>, data binary"
@@ -147,7 +147,8 @@ def compare_runs(table: pa.Table) -> pa.Table:
     new_text = new_mark | np.r_[True, np.diff(text[order]) != 0][: len(order)]
     group, of_mark = np.cumsum(new_text) - 1, np.cumsum(new_mark) - 1
     lowest = doc[order][new_text][group]
-    mixed = np.bincount(of_mark, new_text)[of_mark] > 1
+    # All windows of a later copy are repeats; only the first copy's windows may stand in other texts.
+    mixed = (np.bincount(of_mark, new_text)[of_mark] > 1) & (lowest == doc[order])
     kept = (lowest < doc[order]) | mixed
     order, lowest, mixed = order[kept], lowest[kept], mixed[kept]
     by_row = np.argsort(row[order], kind="stable")
