@@ -126,8 +126,13 @@ def filed_runs(blocks: DataFrame, shards: int) -> DataFrame:
 FILED = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("marks", pa.binary()), ("runs", pa.binary()), ("docs", pa.binary())])
 
 
+def packed(rows: list[dict] | None, name: str, kind: type) -> np.ndarray:
+    """One array of the values that ``name`` holds in all rows."""
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(row[name], kind) for row in rows or [])])
+
+
 def joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in table.column(column).to_pylist())])
+    return packed(table.select([column]).to_pylist(), column, kind)
 
 
 def owners(table: pa.Table, column: str) -> np.ndarray:
@@ -239,17 +244,16 @@ def covered_bytes(row: dict) -> np.ndarray:
     own, place = runs.earliest()
     low = runs.ids[own].copy()
     texts = runs.text[own]
-    for found in row["found"] or []:
-        at = np.searchsorted(texts, np.frombuffer(found["runs"], np.uint64))
-        low[at] = np.minimum(low[at], np.frombuffer(found["lowest"], np.int64))
+    found = packed(row["found"], "runs", np.uint64)
+    at = np.searchsorted(texts, found)
+    low[at] = np.minimum(low[at], packed(row["found"], "lowest", np.int64))
     change = np.zeros(len(data) + 1, np.int64)
     all_of = low[place] < runs.ids
     np.add.at(change, runs.first[all_of], 1)
     np.add.at(change, runs.last[all_of] + WINDOW, -1)
-    for found in row["compared"] or []:
-        text, size = np.frombuffer(found["runs"], np.uint64), np.frombuffer(found["sizes"], np.int64)
-        lows, begin = np.frombuffer(found["lows"], np.int64), np.r_[0, np.cumsum(size)[:-1]]
-        order = np.argsort(text)
+    text, size, lows = (packed(row["compared"], c, k) for c, k in (("runs", np.uint64), ("sizes", np.int64), ("lows", np.int64)))
+    if len(text):
+        order, begin = np.argsort(text), np.r_[0, np.cumsum(size)[:-1]]
         at = np.minimum(np.searchsorted(text, runs.text, sorter=order), len(text) - 1)
         mine = np.flatnonzero((text[order[at]] == runs.text) & ~all_of)
         k = order[at[mine]]
