@@ -23,8 +23,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 UNITS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Encoded words kept per task; the store is emptied when full.
-KEPT_WORDS = 500_000
-KEPT_PAIRS = 1_000_000
+KEPT_WORDS = 300_000
+KEPT_PAIRS = 400_000
 KEPT_WORD_CHARS = 64
 
 
