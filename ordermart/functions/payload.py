@@ -4,28 +4,16 @@ Parsing runs in the JVM with ``try_parse_json``: the whole text first, then the
 span from the first ``{`` to the last ``}``, then from the first ``[`` to the
 last ``]``.  Only objects and arrays are accepted.
 
-Names nested at unknown depth are gathered by :func:`report_names`, a small
-vectorised Python helper over Arrow batches: a variant cannot be walked to an
-arbitrary depth with built-in functions in one pass.
+The other helpers read names and types from parts of such a variant.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ordermart.functions.text import strip_space
 
-# Ship this module's helpers to Python workers by value, so executors need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 INTEGER_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 # Keys that name a model or a column in list elements, in order of preference.
@@ -37,6 +25,9 @@ TOP_MODEL_KEYS = ("unique_id", "name", "model")
 TOP_COLUMN_LISTS = ("impacted_columns", "downstream_columns", "columns")
 TOP_COLUMN_KEYS = ("name", "column", "column_name")
 
+# JSON of values that count as absent: null, false, zero and empty text, lists and objects.
+SAYS_NOTHING = r'^(null|false|-?0+(\.0*)?([eE][-+]?[0-9]+)?|""|\[\]|\{\})$'
+
 
 def _last_index(text: Column, char: str) -> Column:
     """1-based position of the last ``char`` in ``text``; 0 when absent."""
@@ -49,6 +40,16 @@ def _between(text: Column, open_char: str, close_char: str) -> Column:
     return F.when((start > 0) & (start < end), F.substring(text, start, end - start + 1))
 
 
+def _parse_exactly(text: Column) -> Column:
+    """The one JSON value that ``text`` is; NULL when anything stands after it.
+
+    The parser stops after the first value, so the text must also parse as a list element and as a field.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone & field, F.try_parse_json(text))
+
+
 def parse_payload(output: Column) -> Column:
     """Struct (text, payload) of the first candidate that parses as a JSON object or array.
 
@@ -57,7 +58,7 @@ def parse_payload(output: Column) -> Column:
     text = strip_space(output)
     whole = F.when(text.startswith("{") | text.startswith("["), text)
     candidates = [whole, _between(text, "{", "}"), _between(text, "[", "]")]
-    parsed = [F.try_parse_json(c) for c in candidates]
+    parsed = [_parse_exactly(c) for c in candidates]
     chosen_text = F.coalesce(*[F.when(p.isNotNull(), c) for p, c in zip(parsed, candidates)])
     return F.struct(chosen_text.alias("text"), F.coalesce(*parsed).alias("payload"))
 
@@ -76,76 +77,22 @@ def variant_string(value: Column) -> Column:
 
 # ---------------------------------------------------------------- names at any depth
 
-def _truthy(value) -> bool:
-    return bool(value)
-
-
-def _first_truthy(obj: dict, keys) -> object:
-    for key in keys:
-        value = obj.get(key)
-        if _truthy(value):
-            return value
-    return None
-
-
-def _clean(value) -> str | None:
-    if isinstance(value, str):
-        stripped = value.strip()
-        if stripped:
-            return stripped
-    return None
-
-
-def names_in_payload(payload) -> tuple[list[str], list[str]]:
-    """Model and column names in lists of objects at any depth and in the top-level lists."""
-    models: set[str] = set()
-    columns: set[str] = set()
-    stack = [payload]
-    while stack:
-        node = stack.pop()
-        if isinstance(node, dict):
-            stack.extend(node.values())
-        elif isinstance(node, list):
-            if node and all(isinstance(x, dict) for x in node):
-                for obj in node:
-                    model = _clean(_first_truthy(obj, ITEM_MODEL_KEYS))
-                    if model:
-                        models.add(model)
-                    column = _clean(_first_truthy(obj, ITEM_COLUMN_KEYS))
-                    if column:
-                        columns.add(column)
-            stack.extend(node)
-    if isinstance(payload, dict):
-        for lists, keys, out in ((TOP_MODEL_LISTS, TOP_MODEL_KEYS, models), (TOP_COLUMN_LISTS, TOP_COLUMN_KEYS, columns)):
-            for key in lists:
-                value = payload.get(key)
-                if not isinstance(value, list):
-                    continue
-                for x in value:
-                    name = _clean(x) if isinstance(x, str) else (
-                        _clean(_first_truthy(x, keys)) if isinstance(x, dict) else None
-                    )
-                    if name:
-                        out.add(name)
-    return sorted(models), sorted(columns)
-
-
-NAMES_TYPE = T.StructType([
-    T.StructField("models", T.ArrayType(T.StringType())),
-    T.StructField("columns", T.ArrayType(T.StringType())),
-])
-
-
-@F.pandas_udf(NAMES_TYPE)
-def report_names(payload_json: pd.Series) -> pd.DataFrame:
-    """Arrow-batched: (models, columns) named anywhere in each JSON payload."""
-    models, columns = [], []
-    for text in payload_json:
-        if text is None:
-            models.append([])
-            columns.append([])
-            continue
-        found = names_in_payload(json.loads(text))
-        models.append(found[0])
-        columns.append(found[1])
-    return pd.DataFrame({"models": models, "columns": columns})
+def is_list(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "array<variant>").isNotNull()
+
+
+def is_object(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string, variant>").isNotNull()
+
+
+def first_name(node: Column, keys: tuple[str, ...]) -> Column:
+    """The trimmed text under the first of ``keys`` whose value says anything; NULL if that is no text."""
+    values = [F.try_variant_get(node, f"$.{key}", "variant") for key in keys]
+    chosen = F.coalesce(*(F.when(~F.to_json(v).rlike(SAYS_NOTHING), v) for v in values))
+    return own_name(chosen)
+
+
+def own_name(value: Column) -> Column:
+    """The trimmed text of a string value; NULL for blank text and other values."""
+    text = F.when(is_string(value), strip_space(variant_string(value)))
+    return F.when(text != "", text)

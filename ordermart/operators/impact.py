@@ -8,11 +8,18 @@ status ``unparsable``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.payload import is_integer, is_string, parse_payload, report_names, variant_string
+from ordermart.functions.payload import (
+    ITEM_COLUMN_KEYS, ITEM_MODEL_KEYS, TOP_COLUMN_KEYS, TOP_COLUMN_LISTS, TOP_MODEL_KEYS, TOP_MODEL_LISTS,
+    first_name, is_integer, is_list, is_object, is_string, own_name, parse_payload, variant_string,
+)
 from ordermart.functions.text import id_part, project_of, strip_space
+from ordermart.session import new_run_folder
+from ordermart.sources.sinks import materialize_table
 
 REPORT_KEY = ["change_id", "request_key"]
 DETAIL_NAME_LIMIT = 20
@@ -80,21 +87,41 @@ def merge_affected(parsed: DataFrame) -> DataFrame:
     return merged.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
+def _names(rows: DataFrame, kind: str, name: Column) -> DataFrame:
+    return rows.select(*REPORT_KEY, F.lit(kind).alias("kind"), name.alias("name")).where("name is not null")
+
+
 def impacted_names(parsed: DataFrame, affected: DataFrame) -> DataFrame:
     """Distinct (change_id, request_key, kind, name) over every ok report.
 
     Names come from the merged affected items, from lists of objects at any
     depth, and from the top-level model and column lists.  A bare array report
-    is read as the object ``{"result": array}``.
+    has no top-level lists.  Payloads are opened one nesting level at a time, each
+    level a stored table, until no list or object is left.
     """
-    ok = parsed.where(F.col("status") == "ok")
-    as_object = F.when(
-        F.col("payload_text").startswith("["), F.concat(F.lit('{"result": '), F.to_json("payload"), F.lit("}"))
-    ).otherwise(F.to_json("payload"))
-    found = ok.select(*REPORT_KEY, report_names(as_object).alias("n"))
-    walked = found.select(*REPORT_KEY, F.lit("model").alias("kind"), F.explode("n.models").alias("name")).unionByName(
-        found.select(*REPORT_KEY, F.lit("column").alias("kind"), F.explode("n.columns").alias("name"))
-    )
+    payloads = parsed.where(F.col("status") == "ok").select(*REPORT_KEY, F.col("payload").alias("node"))
+    found = [
+        _names(
+            payloads.select(*REPORT_KEY, F.explode(F.try_variant_get("node", f"$.{name}", "array<variant>")).alias("x")),
+            kind, F.coalesce(own_name(F.col("x")), F.when(is_object(F.col("x")), first_name(F.col("x"), keys))),
+        )
+        for kind, names, keys in (("model", TOP_MODEL_LISTS, TOP_MODEL_KEYS), ("column", TOP_COLUMN_LISTS, TOP_COLUMN_KEYS))
+        for name in names
+    ]
+    spark = parsed.sparkSession
+    folder, depth = new_run_folder(spark, "impacted_names"), 0
+    level = materialize_table(payloads, f"{folder}/level=0")
+    while not level.isEmpty():
+        items = F.try_variant_get("node", "$", "array<variant>")
+        objects = level.where(F.size(items) > 0).where(F.forall(items, is_object)).select(*REPORT_KEY, F.explode(items).alias("x"))
+        found += [
+            _names(objects, kind, first_name(F.col("x"), keys))
+            for kind, keys in (("model", ITEM_MODEL_KEYS), ("column", ITEM_COLUMN_KEYS))
+        ]
+        depth += 1
+        inner = level.lateralJoin(spark.tvf.variant_explode(F.col("node").outer())).select(*REPORT_KEY, F.col("value").alias("node"))
+        level = materialize_table(inner.where(is_list(F.col("node")) | is_object(F.col("node"))), f"{folder}/level={depth}")
+    walked = reduce(DataFrame.unionByName, found)
     from_items = affected.select(*REPORT_KEY, F.lit("model").alias("kind"), F.col("model").alias("name")).unionByName(
         affected.select(*REPORT_KEY, F.lit("column").alias("kind"), F.explode("columns").alias("name"))
     )

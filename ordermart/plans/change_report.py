@@ -77,6 +77,8 @@ def change_analysis(tables: dict[str, DataFrame]) -> ChangeAnalysis:
 
 
 def read_change_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    # Reports may repeat a key, which JSON allows; the last one counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_tables(spark, tables_dir, CHANGE_TABLES)
 
 

@@ -25,7 +25,8 @@ INCREMENTAL_BATCHES = 4
 
 
 def _feed(spark, tables_dir, table):
-    return feed(spark, tables_dir, table, file_glob=f"{table}.parquet")
+    # A pattern, as a stream takes a single file only from one; a folder of part files matches as well.
+    return feed(spark, f"{tables_dir}/{table}.parque[t]", table)
 
 
 def streaming_orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,15 +116,18 @@ class BatchLog:
         )
 
     def _parts(self, table: str, schema: T.StructType, extra: list[T.StructField]) -> DataFrame:
+        """The committed parts of a table; a part that a stopped batch left behind is never listed."""
         full = T.StructType(schema.fields + extra)
-        try:
-            return self.spark.read.schema(full).option("basePath", f"{self.path}/{table}").parquet(
-                f"{self.path}/{table}"
-            )
-        except Exception as err:  # the table has no part yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], full)
-            raise
+        root = f"{self.path}/{table}"
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(root)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        there = {f.getPath().getName() for f in fs.listStatus(folder)} if fs.exists(folder) else set()
+        committed = {f"n={row.n}" for row in self._committed_numbers().distinct().toLocalIterator()}
+        paths = [f"{root}/{name}" for name in sorted(there & committed)]
+        if not paths:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).option("basePath", root).parquet(*paths)
 
     def read_append(self, table: str, schema: T.StructType, bucketed: bool = False) -> DataFrame:
         """All committed parts of an append table; with ``bucketed`` the ``bucket`` column is kept.

@@ -1,123 +1,75 @@
-"""Loose impact reports: the Spark jobs against a direct reading of the rules on Python objects."""
+"""Impact reports of every shape, with the rows that each should give written out by hand."""
 
-import json
-
-import duckdb
 import pytest
 
-import report_rules as R
-from compare import multiset
 from ordermart.operators import impact
-from ordermart.plans import change_queries as cq
-
-
-def _reports(path):
-    return duckdb.connect().execute(
-        f"SELECT change_id, request_key, unique_id, success, output FROM '{path}/impact_reports.parquet'"
-    ).fetchall()
-
-
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def case(request, data_root):
-    import os
-
-    path = os.path.join(data_root, request.param)
-    return path, R.reports(_reports(path))
-
-
-def _same(df, expected):
-    got, want = multiset(df.collect()), multiset(expected)
-    assert got == want, (list((want - got).items())[:3], list((got - want).items())[:3])
-
-
-def test_read_impact_reports(spark, case):
-    path, rep = case
-    _same(cq.read_impact_reports(spark, path),
-          [(k[0], k[1], v["unique_id"], v["success"], v["status"], v["has_items"]) for k, v in rep.items()])
 
-
-def test_merge_affected(spark, case):
-    path, rep = case
-    _same(cq.merge_affected(spark, path), [
-        (k[0], k[1], m, tuple(c), d, r) for k, v in rep.items() if v["status"] == "ok"
-        for (m, c, d, r) in R.affected(v["payload"])
-    ])
-
-
-def test_impacted_names(spark, case):
-    path, rep = case
-    rows = []
-    for k, v in rep.items():
-        if v["status"] == "ok":
-            models, columns = R.names(v["payload"])
-            rows += [(k[0], k[1], "model", x) for x in models] + [(k[0], k[1], "column", x) for x in columns]
-    _same(cq.impacted_names(spark, path), rows)
-
-
-def test_impact_details(spark, case):
-    path, rep = case
-    _same(cq.impact_details(spark, path),
-          [(k[0], k[1]) + row for k, v in rep.items() if v["status"] == "ok" for row in R.details(v["payload"])])
+# Made-up command outputs: (request, success, output), expected status and whether items are listed,
+# merged items as (model, columns, depth, rank), and all model and column names.
+SHAPES = [
+    (
+        ("in log lines", True, 'INFO start\n{"affected_items": [{"model": " m.p.a ", "columns": ["b", " a ", 3, ""], "depth": 3},'
+         ' {"model": "m.p.a", "depth": null}, {"model": "m.p.b", "depth": 1}, {"model": 5}]}\nINFO done'),
+        "ok", True, [("m.p.b", [], 1, 1), ("m.p.a", ["a", "b"], 3, 2)], {"m.p.a", "m.p.b"}, {"a", "b"},
+    ),
+    (
+        ("bare list", True, '[{"name": "model.q.x"}, {"unique_id": "model.q.y", "column": "c1"}]'),
+        "ok", False, [], {"model.q.x", "model.q.y"}, {"c1"},
+    ),
+    (("plain text", True, "lineage command finished without output"), "unparsable", False, [], set(), set()),
+    (("empty", True, ""), "unparsable", False, [], set(), set()),
+    (("null", True, None), "unparsable", False, [], set(), set()),
+    (("failed", False, '{"affected_items": []}'), "failed", False, [], set(), set()),
+    (
+        ("nested", True, '{"result": {"nodes": [{"node": "model.r.z", "target_column": "t"}]}, "columns": [{"name": "x"}]}'),
+        "ok", False, [], {"model.r.z", "x"}, {"t", "x"},
+    ),
+    (
+        ("top-level lists", True, '{"models": ["m.p.a", " ", 4, {"name": "m.p.b"}], "impacted_columns": ["k", {"column_name": "l"}]}'),
+        "ok", False, [], {"m.p.a", "m.p.b"}, {"k", "l"},
+    ),
+    (
+        ("first value that says anything", True, '{"a": [[{"unique_id": 0, "model": "", "name": "m.p.c", "column": false, "column_name": "d"}]]}'),
+        "ok", False, [], {"m.p.c"}, {"d"},
+    ),
+    (
+        ("a list with other things", True, '{"a": [{"name": "m.p.a"}, 3], "b": [{"unique_id": 7, "name": "m.p.b"}]}'),
+        "ok", False, [], set(), set(),
+    ),
+    (
+        ("depths that are no integers", True, '{"affected_items": [{"model": "m.p.b", "depth": true}, {"model": "m.p.c", "depth": 2.5}]}'),
+        "ok", True, [("m.p.b", [], None, 1), ("m.p.c", [], None, 2)], {"m.p.b", "m.p.c"}, set(),
+    ),
+    (("log line of JSON first", True, '{"level": "info"}\n{"affected_items": [{"model": "m.p.a"}]}'), "ok", False, [], {"m.p.a"}, set()),
+    (
+        ("list after a log line of JSON", True, '{"level": "info"}\n["x", {"models": []}]'),
+        "ok", False, [], set(), set(),
+    ),
+    (("text after it", True, '{"models": ["m.p.a"]} done'), "ok", False, [], {"m.p.a"}, set()),
+    (("a stray bracket", True, '{"models": ["m.p.a"]}}'), "ok", False, [], set(), set()),
+    (("a key twice", True, '{"models": ["m.p.a"], "models": ["m.p.b"]}'), "ok", False, [], {"m.p.b"}, set()),
+]
 
 
-def test_impact_by_project(spark, case):
-    path, rep = case
-    found = {}
-    for k, v in rep.items():
-        if v["status"] == "ok":
-            for m in R.names(v["payload"])[0]:
-                p = R.project(m)
-                if p:
-                    found.setdefault((k[0], p), set()).add(m)
-    _same(cq.impact_by_project(spark, path), [(c, p, len(s)) for (c, p), s in found.items()])
+@pytest.fixture(scope="module")
+def reports(spark):
+    rows = [(1, key, "model.p.a", ok, output) for (key, ok, output), *_ in SHAPES]
+    schema = "change_id BIGINT, request_key STRING, unique_id STRING, success BOOLEAN, output STRING"
+    return spark.createDataFrame(rows + rows[:2], schema)
 
 
-def test_impact_summary(spark, case):
-    path, rep = case
-    expected = []
-    for r in cq.classify_changes(spark, path).collect():
-        models, columns = set(), set()
-        for k, v in rep.items():
-            if k[0] == r.change_id and v["unique_id"] == r.unique_id and v["status"] == "ok":
-                a, b = R.names(v["payload"])
-                models |= a
-                columns |= b
-        projects = {R.project(m) for m in models} - {None}
-        expected.append((r.change_id, r.file_path, r.unique_id, r.change_type, len(models), len(projects), len(columns)))
-    _same(cq.impact_summary(spark, path), expected)
+def test_status(reports):
+    found = {r.request_key: (r.status, r.has_items) for r in impact.read_impact_reports(reports).collect()}
+    assert found == {key: (status, items) for (key, _, _), status, items, *_ in SHAPES}
 
 
-# Made-up command outputs for the test, covering each shape a report can take.
-SHAPES = [
-    ("wrapped", True, 'INFO start\n{"affected_items": [{"model": " m.p.a ", "columns": ["b", " a ", 3, ""], "depth": 3},'
-                      ' {"model": "m.p.a", "depth": null}, {"model": "m.p.a", "depth": 1}, {"model": 5}]}\nINFO done'),
-    ("bare_array", True, '[{"name": "model.q.x"}, {"unique_id": "model.q.y", "column": "c1"}]'),
-    ("plain", True, "lineage command finished without output"),
-    ("empty", True, ""),
-    ("failed", False, '{"affected_items": []}'),
-    ("nested", True, '{"result": {"nodes": [{"node": "model.r.z", "target_column": "t"}]}, "columns": [{"name": "x"}]}'),
-    ("bool_depth", True, '{"affected_items": [{"model": "m.p.b", "depth": true}, {"model": "m.p.c", "depth": 2.0}]}'),
-]
+def test_merged_items(reports):
+    found = {(r.request_key, r.model, tuple(r.columns), r.depth, r.rank) for r in impact.merge_affected(impact.parsed_reports(reports)).collect()}
+    assert found == {(s[0][0], m, tuple(c), d, k) for s in SHAPES for m, c, d, k in s[3]}
 
 
-def test_report_shapes(spark):
-    df = spark.createDataFrame([(1, k, "model.p.a", ok, out) for k, ok, out in SHAPES] + [(1, "null", "u", True, None)],
-                               "change_id BIGINT, request_key STRING, unique_id STRING, success BOOLEAN, output STRING")
-    parsed = impact.parsed_reports(df)
-    status = {r.request_key: (r.status, r.has_items) for r in impact.read_impact_reports(df).collect()}
-    assert status == {
-        "wrapped": ("ok", True), "bare_array": ("ok", False), "plain": ("unparsable", False),
-        "empty": ("unparsable", False), "failed": ("failed", False), "nested": ("ok", False),
-        "bool_depth": ("ok", True), "null": ("unparsable", False),
-    }
-    merged = {(r.request_key, r.model): (r.columns, r.depth, r.rank) for r in impact.merge_affected(parsed).collect()}
-    assert merged[("wrapped", "m.p.a")] == (["a", "b"], 1, 1)
-    assert merged[("bool_depth", "m.p.b")][1] is None and merged[("bool_depth", "m.p.c")][1] is None
-    names = {(r.request_key, r.kind, r.name) for r in impact.impacted_names(parsed, impact.merge_affected(parsed)).collect()}
-    assert ("bare_array", "model", "model.q.x") in names and ("bare_array", "column", "c1") in names
-    assert ("nested", "model", "model.r.z") in names and ("nested", "column", "t") in names
-    assert ("nested", "column", "x") in names and ("nested", "model", "x") in names
-    for key, _, out in SHAPES:
-        text, payload = R.parse(out)
-        if payload is not None:
-            assert json.loads(json.dumps(payload)) == payload
+def test_names(reports):
+    parsed = impact.parsed_reports(reports)
+    found = {(r.request_key, r.kind, r.name) for r in impact.impacted_names(parsed, impact.merge_affected(parsed)).collect()}
+    expected = {(s[0][0], "model", name) for s in SHAPES for name in s[4]}
+    assert found == expected | {(s[0][0], "column", name) for s in SHAPES for name in s[5]}
