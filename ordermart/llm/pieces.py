@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -21,13 +21,44 @@ from ordermart.llm.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 #: The mark that stands for a space in pieces.  Pieces hold it at their start only, or are runs of it.
 MARK = "▁"
-UNITS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+#: Characters at the end of a piece by which candidates are looked up.
+TAIL_CHARS = 3
 #: Encoded words kept per task; the store is emptied when full.
 KEPT_WORDS = 300_000
 KEPT_PAIRS = 400_000
 KEPT_WORD_CHARS = 64
 
 
+class PieceLengths(dict):
+    """Lengths of the pieces that a text can end with, longest first, by the text's last characters."""
+
+    def __init__(self, pieces: Iterable[str]):
+        super().__init__()
+        for piece in pieces:
+            self.setdefault(piece[-TAIL_CHARS:], set()).add(len(piece))
+        for tail in sorted(self, key=len):
+            self[tail] = (*sorted({*self[tail], *self[tail[1:]]}, reverse=True),)
+
+    def __missing__(self, tail: str) -> tuple[int, ...]:
+        return self[tail[1:]] if len(tail) > 1 else (1,)
+
+
+def separate_units(pieces: Iterable[str]) -> re.Pattern[str]:
+    """A pattern that cuts a text into units that no piece crosses.
+
+    Characters that stand side by side in some piece belong together, directly or through others.  The
+    largest such set (a script's letters) is kept apart from all other characters.
+    """
+    group: dict[str, set[str]] = {}
+    for piece in pieces:
+        chars = set(piece) - {MARK}
+        joined = chars.union(*(group[c] for c in chars if c in group))
+        if any(group.get(c) != joined for c in chars):
+            group.update(dict.fromkeys(joined, joined))
+    letters = "".join(map(re.escape, sorted(max(group.values(), key=len, default={"a"}))))
+    return re.compile(f"{MARK}*[{letters}]+|{MARK}*[^{letters}{MARK}]+|{MARK}+")
+
+
 class PieceCodec(dict):
     """Ids of text units, looked up or computed.
 
@@ -48,11 +79,8 @@ class PieceCodec(dict):
         self.ids = {self.model.id_to_piece(i): i for i in range(size) if i not in special}
         self.longest = max(map(len, self.ids), default=1)
         self.texts = {i: piece.replace(MARK, " ") for piece, i in self.ids.items()}
-        #: Lengths of the pieces that end with each two characters, longest first.
-        lengths: dict[str, set[int]] = {}
-        for piece in self.ids:
-            lengths.setdefault(piece[-2:], set()).add(len(piece))
-        self.lengths = {tail: (*sorted(sizes | {1}, reverse=True),) for tail, sizes in lengths.items()}
+        self.lengths = PieceLengths(self.ids)
+        self.units = separate_units(self.ids)
         self.byte_ids = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes = [b"" if i in special else self.model.id_to_piece(i).replace(MARK, " ").encode() for i in range(size)]
         for b, i in enumerate(self.byte_ids):
@@ -69,31 +97,28 @@ class PieceCodec(dict):
 
     def stand(self, left: int, right: int) -> bool:
         """Whether two pieces stay as they are side by side; characters without a piece (-1) always do."""
-        if left < 0 or right < 0:
-            return True
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= KEPT_PAIRS:
-                self.pairs.clear()
-            # A line break first: the model puts a space before a text, which must not join these pieces.
-            ids = self.model.encode("\n" + self.texts[left] + self.texts[right])
-            known = self.pairs[left, right] = ids[-2:] == [left, right]
-        return known
+        if len(self.pairs) >= KEPT_PAIRS:
+            self.pairs.clear()
+        # A line break first: the model puts a space before a text, which must not join these pieces.
+        stay = min(left, right) < 0 or self.model.encode("\n" + self.texts[left] + self.texts[right])[-2:] == [left, right]
+        self.pairs[left, right] = stay
+        return stay
 
     def viterbi(self, text: str) -> Iterator[int]:
         """Ids of ``text``, given out as soon as all surviving paths share a boundary."""
         base, pieces, backs = 0, [-1], [0]  # of boundaries from ``base`` on: the surviving piece, and its start
         window = 4 * self.longest
-        known, pairs = self.ids.get, self.pairs
+        known, pairs, lengths = self.ids.get, self.pairs, self.lengths
         for end in range(1, len(text) + 1):
-            for size in self.lengths.get(text[max(0, end - 2) : end], (1,)):
+            for size in lengths[text[max(0, end - TAIL_CHARS) : end]]:
                 start = end - size
                 if start < base:
                     continue
                 piece = known(text[start:end], -1)
                 if piece >= 0 or size == 1:
                     left = pieces[start - base]
-                    if pairs.get((left, piece)) or self.stand(left, piece):
+                    stay = pairs.get((left, piece))
+                    if stay or (stay is None and self.stand(left, piece)):
                         break
             pieces.append(piece)
             backs.append(start)
@@ -128,7 +153,7 @@ class PieceCodec(dict):
             if part[:1] == MARK:
                 parts.append([self.byte_ids[b] for b in part.encode()])
             else:
-                parts.extend(map(self.__getitem__, UNITS.findall(part.replace(" ", MARK))))
+                parts.extend(map(self.__getitem__, self.units.findall(part.replace(" ", MARK))))
         return list(chain.from_iterable(parts))
 
     def decode(self, ids: list[int]) -> str:
