@@ -1,4 +1,4 @@
-"""Benchmark decontamination: rare word n-grams find test items in documents, local alignment scores them."""
+"""Benchmark decontamination: shared word n-grams find test items in documents, local alignment scores them."""
 
 from __future__ import annotations
 
@@ -7,17 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.hash_filter import passing, shared_filter
 from ordermart.llm.tables import read_table, stored
 from ordermart.llm.word_arrays import MARKS, folding, words_of
 
-#: Words in a seed.  Of every SEED_SPAN seeds in a row an item keeps the one rarest in the documents, so any
-#: SEED_WORDS + SEED_SPAN - 1 words copied in a row hold a kept seed.
+#: Words in a seed.  Every seed of an item counts, so any SEED_WORDS words copied in a row lead to it.
 SEED_WORDS = 5
-SEED_SPAN = 4
 MATCH, MISMATCH, GAP = 2, -1, 1
 #: Share of an item's best possible alignment score from which a passage counts as a copy of it.
 COPY_SCORE = 0.5
@@ -92,14 +90,6 @@ def seeded_regions(docs: DataFrame, items: DataFrame) -> DataFrame:
     return plain.mapInArrow(scan, "doc_id long, start long, words array<long>, seeds array<long>")
 
 
-def rare_seeds(items: DataFrame, regions: DataFrame) -> DataFrame:
-    """(seed, item_id): each item's seeds that are the rarest of some ``SEED_SPAN`` in a row."""
-    counts = regions.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count("*").alias("n"))
-    placed = items.select("item_id", F.posexplode("seeds").alias("at", "seed")).join(counts, "seed")
-    span = Window.partitionBy("item_id").orderBy("at").rangeBetween(0, SEED_SPAN - 1)
-    return placed.select("item_id", F.min(F.struct("n", "at", "seed")).over(span)["seed"].alias("seed")).distinct()
-
-
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
     """The best local alignment score of two word sequences, and where it ends in ``passage``.
 
@@ -121,14 +111,14 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, score, first_word, last_word) of each test item found in a document.
 
     ``score`` is the alignment score over the item's best possible one, from ``COPY_SCORE`` to 1; the words
-    say where the copy stands.  Case and punctuation do not matter.  Items of fewer than ``SEED_WORDS``
-    words are too common to be found.  Null and empty texts hold no copies, and repeated rows give one
+    say where the copy stands.  Case and punctuation do not matter.  A copy is found if ``SEED_WORDS``
+    words in a row are unchanged, whatever other copies there are; shorter items are too common to be found.  Null and empty texts hold no copies, and repeated rows give one
     row each pair.  Other columns are ignored.
     """
     items = stored(item_words(benchmark), "benchmark-items")
     numbered = seeded_regions(docs, items).withColumn("region", F.monotonically_increasing_id())
     regions = stored(numbered, "seeded-regions")
-    seeds = rare_seeds(items, regions)
+    seeds = items.select("item_id", F.explode("seeds").alias("seed")).distinct()
     found = regions.select("region", F.explode("seeds").alias("seed")).join(seeds, "seed").select("region", "item_id").distinct()
     pairs = found.join(regions.select("region", "doc_id", "start", "words"), "region").join(
         items.select("item_id", F.col("words").alias("item")), "item_id"
@@ -138,6 +128,9 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for frame in frames:
             rows = []
             for doc_id, item_id, start, words, item in frame.itertuples(index=False):
+                # Each match needs a word of the item that the passage has; most chance seeds end here.
+                if np.isin(item, words).sum() < COPY_SCORE * len(item):
+                    continue
                 best, end = align(words, item)
                 if best >= COPY_SCORE * MATCH * len(item):
                     _, back = align(words[:end][::-1], item[::-1])

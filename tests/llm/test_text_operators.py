@@ -125,6 +125,20 @@ def test_benchmark_copies(spark, documents, texts):
     assert (found[3, 1].score, found[3, 1].first_word, found[3, 1].last_word) == (1.0, 0, 19)
 
 
+def test_edited_benchmark_copies_beside_exact_ones(spark):
+    """Made-up items with every sixth, seventh or eighth word changed, alone in a document or not."""
+    rng = random.Random(4)
+    items = {n: [f"{w}{n}{k}" for k, w in enumerate(sentence(rng, 40).split())] for n in (6, 7, 8)}
+    docs = []
+    for n, words in items.items():
+        edited = [w if k % n != n - 1 else "changed" for k, w in enumerate(words)]
+        docs += [(n, " ".join(words)), (10 + n, " ".join([sentence(rng, 30), *edited, sentence(rng, 30)]))]
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = find_benchmark_copies(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(d + n, n) for n in items for d in (0, 10)}
+    assert all((r.score == 1) == (r.doc_id < 10) for r in found)
+
+
 def test_surrogates(spark):
     # Made-up people, addresses and numbers.
     rows = [
