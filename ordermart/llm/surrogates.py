@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +18,52 @@ from ordermart.llm.tables import read_table, stored
 KEY_SETTING = "spark.ordermart.surrogateKey"
 DEFAULT_KEY = "surrogates"
 
-#: Titles that go before a person's name, by gender.
+#: Titles that go before a person's name, by gender; "x" says nothing about it.
 TITLES = {
-    "f": ("Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Madame", "Mme", "Госпожа", "госпожа"),
-    "m": ("Mr", "Herr", "Señor", "Sr", "Monsieur", "Господин", "господин"),
+    "f": ("Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Madame", "Mme", "Mlle", "Lady", "Госпожа", "госпожа"),
+    "m": ("Mr", "Herr", "Señor", "Sr", "Monsieur", "Sir", "Господин", "господин"),
+    "x": ("Dr", "Prof", "Professor", "Доктор", "доктор"),
 }
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
+#: First names that show a person without a title when another name follows, by gender.
+KNOWN_NAMES = {
+    "f": (
+        "Alice Amelia Amy Ana Andrea Angela Anna Anne Barbara Carmen Carol Catherine Charlotte Chiara Christine Claire Clara Claudia "
+        "Diana Elena Elizabeth Emily Emma Eva Fatima Florence Giulia Hannah Helen Ines Irene Isabel Jane Jennifer Jessica Julia Karen "
+        "Katharina Laura Lena Linda Lisa Lucia Margaret Maria María Marie Mary Michelle Monika Nancy Nina Nora Olga Olivia Patricia "
+        "Petra Rachel Rebecca Sabine Sandra Sara Sarah Sofia Sophie Susan Teresa Ursula Анна Вера Екатерина Елена Ирина Мария Наталья "
+        "Нина Ольга Светлана Татьяна"
+    ).split(),
+    "m": (
+        "Adam Ahmed Alexander Andrew Anthony Antonio Benjamin Carlos Charles Christian Christopher Daniel David Diego Edward Felix "
+        "Francisco François Frank George Giovanni Hans Henry Hugo Jack Jacques James Jan Javier Jean John Jonas José Joseph Juan Jürgen "
+        "Karl Kevin Klaus Lucas Luis Manuel Marco Martin Matthew Max Michael Michel Miguel Mohammed Nicolas Oliver Oscar Pablo Patrick "
+        "Paul Pedro Peter Philip Pierre Richard Robert Ronald Samuel Stefan Steven Thomas Victor Walter William Wolfgang Александр "
+        "Алексей Андрей Антон Борис Владимир Дмитрий Иван Михаил Николай Олег Павел Сергей"
+    ).split(),
+}
+KNOWN_GENDER = {name.lower(): gender for gender, names in KNOWN_NAMES.items() for name in names}
+#: Lower-case words that begin or join surnames.
+PARTICLES = "af al av bin da de del della den der di dos du el ibn la las le los ten ter van von zu zur".split()
 #: First names and syllables of surnames, by script and gender.
 FIRST_NAMES = {
     ("latin", "f"): ("Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"),
     ("latin", "m"): ("Adam", "David", "Felix", "Hugo", "Lucas", "Martin", "Oscar", "Victor"),
+    ("latin", "x"): ("Alex", "Chris", "Jamie", "Kim", "Noa", "Robin", "Sam", "Sascha"),
     ("cyrillic", "f"): ("Анна", "Вера", "Ирина", "Мария", "Нина", "Ольга"),
     ("cyrillic", "m"): ("Антон", "Борис", "Иван", "Марк", "Олег", "Павел"),
+    ("cyrillic", "x"): ("Валя", "Женя", "Саша", "Шура"),
 }
 SYLLABLES = {
     "latin": ("ba", "den", "fel", "gor", "hal", "ker", "lin", "mar", "nel", "os", "per", "ran", "sel", "tor", "ver", "win"),
     "cyrillic": ("ба", "ван", "гор", "дел", "зин", "кор", "лин", "мар", "нов", "пет", "рин", "сел", "тов", "фед", "чер", "шин"),
 }
 LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя", "greek": "αβγδεζηθικλμνξοπρστυφχψω"}
+#: The kinds of a person's name parts.  Each part has a surrogate of its own, so short forms match full names.
+NAME_KINDS = ("first_name", "surname", "initial")
 #: After so many taken surrogates an entity gets a longer one.
 SAME_LENGTH_TRIES = 8
 
-NAME = r"[^\W\d_]+(?:[-'][^\W\d_]+)*"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<!\w)[0-9a-fA-F]{32,}(?!\w)",
@@ -47,11 +72,30 @@ PATTERNS = {
     "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
     "phone": r"(?<![\w.])\+?\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "person": rf"(?<!\w)(?:{'|'.join(GENDER)})\.? (?=[^\W\d_a-zà-ÿа-я]){NAME}(?: (?=[^\W\d_a-zà-ÿа-я]){NAME})?",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-#: Texts without a digit, an at sign or a title hold nothing to replace.
-HINT = re.compile(rf"[0-9@]|(?:{'|'.join(GENDER)})\.? ")
+#: Texts without a digit or an at sign hold nothing that ``ENTITY`` finds.
+HINT = re.compile(r"[0-9@]")
+
+
+def any_of(words: Iterable[str]) -> str:
+    """A pattern of all words that looks at each first letter once."""
+    rest: dict[str, list[str]] = {}
+    for word in words:
+        rest.setdefault(word[0], []).append(word[1:])
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(ends)})" for first, ends in rest.items()) + ")"
+
+
+WORD = re.compile(r"[^\W\d_]+")
+SPACE = "[ \u00a0]"
+#: What follows an initial: perhaps more of them, then a name.
+INITIALS = re.compile(rf"(?:\.{SPACE}?[^\W\d_])*\.{SPACE}?([^\W\d_]{{2,}})")
+PART = rf"(?:(?:{'|'.join(PARTICLES)}){SPACE})*(?=[^\W\d_a-zà-ÿа-я])(?:(?:[^\W\d_]\.)+(?={SPACE})|[^\W\d_]+(?:[-'’][^\W\d_]+)*)"
+#: One or more titles and all capitalised words after them, or a known first name and those after it.
+PERSON = re.compile(
+    rf"(?<!\w)(?=[^\W\d_a-zà-ÿа-вж-я])(?:(?P<titles>(?:{any_of(GENDER)}\.?(?:{SPACE}|\n))+)(?P<titled>{PART}(?:{SPACE}{PART})*)"
+    rf"|(?P<known>(?={any_of(n for names in KNOWN_NAMES.values() for n in names)}(?:-|{SPACE})){PART}(?:{SPACE}{PART})+))"
+)
 
 
 def script(text: str) -> str:
@@ -68,9 +112,6 @@ def entity_of(kind: str, mention: str) -> str:
     """What all mentions of one entity have in common: no case, and for numbers only the digits."""
     if kind in ("card", "phone", "national_id"):
         return re.sub(r"\D", "", mention)
-    if kind == "person":
-        title, _, name = mention.partition(" ")
-        return f"{GENDER[title.rstrip('.')]} {name.lower()}"
     return re.sub(" ", "", mention).lower() if kind == "iban" else mention.lower()
 
 
@@ -100,12 +141,16 @@ def surrogate(key: str, kind: str, entity: str, attempt: int) -> str:
     extra = max(0, attempt - SAME_LENGTH_TRIES)
     if kind == "ip":
         return ".".join(str(1 + draw.below(254)) for _ in range(4))
-    if kind == "person":
-        gender, *names = entity.split(" ")
-        kind_of = "cyrillic" if script(entity[2:]) == "cyrillic" else "latin"
-        syllables, first = SYLLABLES[kind_of], FIRST_NAMES[kind_of, gender]
-        surname = "".join(syllables[draw.below(len(syllables))] for _ in range(3 + attempt))
-        return " ".join([gender, *([first[draw.below(len(first))].lower()] if len(names) > 1 else []), surname])
+    if kind in NAME_KINDS:
+        gender, _, name = entity.rpartition(" ")
+        kind_of = "cyrillic" if script(name) == "cyrillic" else "latin"
+        if kind == "initial":
+            return LETTERS[kind_of][draw.below(len(LETTERS[kind_of]))]
+        syllables, start = SYLLABLES[kind_of], ""
+        if kind == "first_name":
+            first = FIRST_NAMES[kind_of, gender]
+            start = f"{gender} {first[draw.below(len(first))].lower()}"
+        return start + "".join(syllables[draw.below(len(syllables))] for _ in range(attempt + (0 if start else 3)))
     kept = entity.rfind(".") if kind == "email" else 2 if kind == "iban" else 0
     out = []
     for k, c in enumerate(entity):
@@ -124,13 +169,12 @@ def surrogate(key: str, kind: str, entity: str, attempt: int) -> str:
 
 
 def dressed(kind: str, mention: str, core: str) -> str:
-    """A surrogate written the way ``mention`` is: its title, separators and case."""
+    """A surrogate written the way ``mention`` is: its separators and case."""
     if kind == "ip":
         return core
-    if kind == "person":
-        title, _, name = mention.partition(" ")
-        new = core.partition(" ")[2]
-        return f"{title} {new.upper() if name.isupper() and len(name) > 1 else new.title()}"
+    if kind in NAME_KINDS:
+        new = core.rpartition(" ")[2][: 1 if len(mention) == 1 else None]
+        return new.upper() if mention.isupper() and len(mention) > 1 else new.title()
     marks = sum(c.isalnum() for c in mention)
     letters = [c for c in core if c.isalnum()]
     if marks != len(letters):
@@ -139,9 +183,49 @@ def dressed(kind: str, mention: str, core: str) -> str:
     return "".join((c2.upper() if c.isupper() else c2) if c.isalnum() and (c2 := next(fresh)) else c for c in mention)
 
 
-def mentions(text: str | None) -> Iterator[re.Match]:
-    if text and HINT.search(text):
-        yield from ENTITY.finditer(text)
+def people(text: str) -> dict[str, tuple[str, str]]:
+    """(kind, entity) of each name part, in lower case, of the people whom a title or a known first name shows."""
+    first: dict[str, str | None] = {}
+    last: dict[str, str | None] = {}
+    alone: dict[str, str | None] = {}
+    for m in PERSON.finditer(text):
+        gender = next((g for t in WORD.findall(m["titles"] or "") if (g := GENDER[t]) != "x"), None)
+        parts = re.split(SPACE, m["titled"] or m["known"])
+        surname = next((k for k, part in enumerate(parts) if part in PARTICLES), len(parts) - 1)
+        for k, part in enumerate(parts):
+            into = first if k < surname else alone if len(parts) == 1 else last
+            for word in WORD.findall(part) if part not in PARTICLES else ():
+                into[word.lower()] = into.get(word.lower()) or gender
+    for word, gender in alone.items():
+        into = first if word in first and word not in last else last
+        into[word] = into.get(word) or gender
+    names = {w: ("first_name", f"{g or KNOWN_GENDER.get(w, 'x')} {w}") for w, g in first.items() if len(w) > 1}
+    return names | {w: ("surname", w) for w in last if len(w) > 1}
+
+
+def mentions(text: str | None) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, entity) of all places to replace, in order.
+
+    The name parts of a person are replaced wherever the text has them with a capital, with or without a title.
+    """
+    if not text:
+        return []
+    found = [(*m.span(), m.lastgroup, entity_of(m.lastgroup, m[0])) for m in ENTITY.finditer(text)] if HINT.search(text) else []
+    if names := people(text):
+        starts = [start for start, *_ in found]
+        initials = {w[0]: name for w, name in reversed(names.items()) if name[0] == "first_name"}
+        for m in WORD.finditer(text):
+            word, (start, end) = m[0].lower(), m.span()
+            if m[0][0].islower():
+                continue
+            name = names.get(word)
+            if len(word) == 1 and (after := INITIALS.match(text, end)) and after[1].lower() in names:
+                name = initials.get(word, ("initial", word))
+            before = bisect_right(starts, start)
+            if name and (not before or found[before - 1][1] <= start):
+                found.append((start, end, *name))
+        found.sort()
+    return found
 
 
 def found_entities(docs: DataFrame) -> DataFrame:
@@ -151,7 +235,7 @@ def found_entities(docs: DataFrame) -> DataFrame:
     @F.pandas_udf(kind)
     def entities(texts: pd.Series) -> pd.Series:
         return pd.Series(
-            [[{"kind": k, "entity": e} for k, e in sorted({(m.lastgroup, entity_of(m.lastgroup, m[0])) for m in mentions(t)})] for t in texts]
+            [[{"kind": k, "entity": e} for k, e in sorted({m[2:] for m in mentions(t) if m[2] != "initial"})] for t in texts]
         )
 
     return docs.select("doc_id", entities("text").alias("found")).select("doc_id", F.inline("found"))
@@ -186,7 +270,10 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, the number of places.
 
     An entity has the same surrogate wherever it stands, in any case or number format, and no two have the
-    same one; none is a real entity of the documents.  Null texts stay null.  Other columns stay; one that
+    same one; none is a real entity of the documents.  People are found by a title or a common first name
+    before their name, and each part of the name counts as an entity and a place: "Frau Clara Keller", "Dr. Keller" and a
+    plain "Keller" in the same text get the same surname.  Capitalised words right after a name count as parts of
+    it.  People whom a text names only without a title and by a rare first name are not found.  Null texts stay null.  Other columns stay; one that
     is already named ``n_replaced`` is replaced.
 
     Surrogates are computed from the key where they are needed.  Only entities that had to draw again
@@ -206,11 +293,10 @@ def replace_personal_data(docs: DataFrame, key: str | None = None) -> DataFrame:
         for text, lines in zip(texts, redrawn, strict=True):
             attempts = {} if lines is None else {tuple(x.split("\t")[1:]): int(x.split("\t")[0]) for x in lines}
             parts, at, n = [], 0, 0
-            for m in mentions(text):
-                kind, entity = m.lastgroup, entity_of(m.lastgroup, m[0])
+            for start, end, kind, entity in mentions(text):
                 new = surrogate(secret, kind, entity, attempts.get((kind, entity), 0))
-                parts += [text[at : m.start()], dressed(kind, m[0], new)]
-                at, n = m.end(), n + 1
+                parts += [text[at:start], dressed(kind, text[start:end], new)]
+                at, n = end, n + 1
             rows.append(("".join([*parts, text[at:]]) if n else text, n))
         return pd.DataFrame(rows, columns=["text", "n"])
 

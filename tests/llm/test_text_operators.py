@@ -158,6 +158,26 @@ def test_surrogates(spark):
     assert sorted((r.text or "", r.n_replaced) for r in found if r.doc_id == 3) == [("", 0), ("plain text", 0)]
 
 
+def test_all_forms_of_a_name_get_one_surrogate(spark):
+    # Made-up people.
+    rows = [
+        (1, "Frau Clara Keller came. Frau Keller, Dr. Keller and KELLER are one; Keller's friend Clara too. The keller is cold."),
+        (2, "Mr John Ronald Smith wrote to Prof. Dr. Ludwig van Hoven. Smith and J. R. Smith agree with Hoven."),
+        (3, "Later Clara Keller left."),
+        (4, "No Title Here, and a Big House."),
+    ]
+    found = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    one = re.fullmatch(
+        r"Frau (\w+) (\w+) came\. Frau (\w+), Dr\. (\w+) and (\w+) are one; (\w+)'s friend (\w+) too\. The keller is cold\.", found[1]
+    )
+    first, last = one[1], one[2]
+    assert one.groups() == (first, last, last, last, last.upper(), last, first) and found[3] == f"Later {first} {last} left."
+    two = re.fullmatch(r"Mr (\w+) (\w+) (\w+) wrote to Prof\. Dr\. (\w+) van (\w+)\. (\w+) and (\w)\. (\w)\. (\w+) agree with (\w+)\.", found[2])
+    assert two.groups()[5:] == (two[3], two[1][0], two[2][0], two[3], two[5])
+    assert not re.search("Clara|Keller|KELLER|John|Ronald|Smith|Ludwig|Hoven", " ".join(found.values()))
+    assert found[4] == rows[3][1]
+
+
 def test_license_labels(spark):
     notice = "You can redistribute it and or modify it under the terms of the GNU General Public License, friends."
     rows = [(1, f"Some words first. {notice}"), (2, "Licensed under the\nApache License, version 2.0"), (3, "a permit"), (4, None)]
