@@ -22,10 +22,12 @@ GRAM = 16
 SLICE = 1 << 18
 #: Text bytes for each shard of the search.
 SHARD_BYTES = 4 << 20
+#: With more different runs than this under one hash, their windows are filed again, each under its own hash.
+HOT_RUNS = 1 << 12
 NO_ID = np.iinfo(np.int64).max
 
 BLOCKS = "ids array<long>, bounds array<long>, data binary"
-FOUND = "block long, runs binary, lowest binary, compare binary"
+FOUND = "block long, runs binary, lowest binary, compare binary, split binary"
 LOWS = "block long, runs binary, sizes binary, lows binary"
 
 
@@ -47,6 +49,27 @@ class Runs:
         place[order] = np.cumsum(new) - 1
         return order[new], place
 
+    def repeated(self, found: list[dict] | None) -> np.ndarray:
+        """Whether an earlier document has each run's text, in this block or by what was found elsewhere."""
+        own, place = self.earliest()
+        low, texts = self.ids[own].copy(), packed(found, "runs", np.uint64)
+        at = np.searchsorted(self.text[own], texts)
+        low[at] = np.minimum(low[at], packed(found, "lowest", np.int64))
+        return low[place] < self.ids
+
+    def windows(self, data: np.ndarray, k: np.ndarray) -> Runs:
+        """The windows of the runs ``k``, each as a run filed under its own hash."""
+        size = self.last[k] + WINDOW - self.first[k]
+        first, mark = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for part in np.split(np.arange(len(k)), np.flatnonzero(np.diff(np.cumsum(size) // SLICE)) + 1):
+            begin, count = np.cumsum(size[part]) - size[part], size[part] - WINDOW + 1
+            at = ranges(begin, count)
+            sums = prefix_sums(data[ranges(self.first[k[part]], size[part])])
+            first.append(ranges(self.first[k[part]], count))
+            mark.append(range_hashes(sums, at, at + WINDOW))
+        start, own = np.concatenate(first), np.concatenate(mark)
+        return Runs(start, start, own, own, np.repeat(self.ids[k], size - WINDOW + 1))
+
 
 def window_runs(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray) -> Runs:
     """All windows of a block's documents, as runs."""
@@ -107,12 +130,19 @@ def by_shard(mark: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
             yield int(shard[part[0]]), part
 
 
-def filed_runs(blocks: DataFrame, shards: int) -> DataFrame:
-    """Each block's distinct run texts with their smallest document, packed by shard."""
+def filed_runs(blocks: DataFrame, shards: int, found: DataFrame | None = None) -> DataFrame:
+    """Each block's distinct run texts with their smallest document, packed by shard.
+
+    With ``found``, only the single windows of the runs that it says to split.
+    """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in single_rows(batches):
-            runs = window_runs(*opened(row))
+            data, bounds, ids = opened(row)
+            runs = window_runs(data, bounds, ids)
+            if "found" in row:
+                own, _ = runs.earliest()
+                runs = runs.windows(data, own[np.isin(runs.text[own], flagged(row["found"], "split"))])
             own, _ = runs.earliest()
             out = [
                 {"shard": shard, "block": row["block"], "marks": runs.mark[own[k]].tobytes(), "runs": runs.text[own[k]].tobytes(), "docs": runs.ids[own[k]].tobytes()}
@@ -120,6 +150,9 @@ def filed_runs(blocks: DataFrame, shards: int) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(out, FILED)
 
+    if found is not None:
+        some = found.where(F.expr("position(X'01' in split) > 0")).groupBy("block")
+        blocks = blocks.join(some.agg(F.collect_list(F.struct("runs", "split")).alias("found")), "block")
     return blocks.mapInArrow(file, "shard long, block long, marks binary, runs binary, docs binary")
 
 
@@ -131,6 +164,11 @@ def packed(rows: list[dict] | None, name: str, kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(np.frombuffer(row[name], kind) for row in rows or [])])
 
 
+def flagged(rows: list[dict] | None, name: str) -> np.ndarray:
+    """The run texts whose flag ``name`` is set."""
+    return packed(rows, "runs", np.uint64)[packed(rows, name, bool)]
+
+
 def joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
     return packed(table.select([column]).to_pylist(), column, kind)
 
@@ -143,7 +181,8 @@ def owners(table: pa.Table, column: str) -> np.ndarray:
 def compare_runs(table: pa.Table) -> pa.Table:
     """For each block of a shard: run texts that an earlier document has too, or that need comparing.
 
-    A text needs comparing when other texts are filed under its hash, as they may share some windows.
+    A text needs comparing when other texts are filed under its hash, as they may share some windows.  With
+    more than ``HOT_RUNS`` of them it is to be split into its windows instead.
     """
     mark, text, doc = joined(table, "marks", np.uint64), joined(table, "runs", np.uint64), joined(table, "docs", np.int64)
     row = owners(table, "runs")
@@ -153,16 +192,18 @@ def compare_runs(table: pa.Table) -> pa.Table:
     group, of_mark = np.cumsum(new_text) - 1, np.cumsum(new_mark) - 1
     lowest = doc[order][new_text][group]
     # All windows of a later copy are repeats; only the first copy's windows may stand in other texts.
-    mixed = (np.bincount(of_mark, new_text)[of_mark] > 1) & (lowest == doc[order])
+    texts = np.bincount(of_mark, new_text)[of_mark]
+    mixed, hot = (texts > 1) & (lowest == doc[order]), texts > HOT_RUNS
     kept = (lowest < doc[order]) | mixed
-    order, lowest, mixed = order[kept], lowest[kept], mixed[kept]
+    order, lowest, mixed, hot = order[kept], lowest[kept], mixed[kept], hot[kept]
     by_row = np.argsort(row[order], kind="stable")
-    order, lowest, mixed = order[by_row], lowest[by_row], mixed[by_row]
+    order, lowest, mixed, hot = order[by_row], lowest[by_row], mixed[by_row], hot[by_row]
     blocks, out = table.column("block").to_pylist(), []
     for part in np.split(np.arange(len(order)), np.flatnonzero(np.diff(row[order])) + 1):
         if part.size:
-            out.append({"block": blocks[row[order[part[0]]]], "runs": text[order[part]].tobytes(), "lowest": lowest[part].tobytes(), "compare": mixed[part].tobytes()})
-    return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("runs", pa.binary()), ("lowest", pa.binary()), ("compare", pa.binary())]))
+            flags = {"compare": (mixed & ~hot)[part].tobytes(), "split": (mixed & hot)[part].tobytes()}
+            out.append({"block": blocks[row[order[part[0]]]], "runs": text[order[part]].tobytes(), "lowest": lowest[part].tobytes(), **flags})
+    return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), *((name, pa.binary()) for name in ("runs", "lowest", "compare", "split"))]))
 
 
 def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -178,7 +219,7 @@ def texts_to_compare(blocks: DataFrame, found: DataFrame, shards: int) -> DataFr
         for row in single_rows(batches):
             data, bounds, ids = opened(row)
             runs = window_runs(data, bounds, ids)
-            wanted = np.concatenate([np.frombuffer(x["runs"], np.uint64)[np.frombuffer(x["compare"], bool)] for x in row["found"]])
+            wanted = flagged(row["found"], "compare")
             own, _ = runs.earliest()
             own, out = own[np.isin(runs.text[own], wanted)], []
             for shard, k in by_shard(runs.mark[own], shards):
@@ -241,16 +282,16 @@ def covered_bytes(row: dict) -> np.ndarray:
     """Which bytes of a block lie in a window that an earlier document has."""
     data, bounds, ids = opened(row)
     runs = window_runs(data, bounds, ids)
-    own, place = runs.earliest()
-    low = runs.ids[own].copy()
-    texts = runs.text[own]
-    found = packed(row["found"], "runs", np.uint64)
-    at = np.searchsorted(texts, found)
-    low[at] = np.minimum(low[at], packed(row["found"], "lowest", np.int64))
     change = np.zeros(len(data) + 1, np.int64)
-    all_of = low[place] < runs.ids
+    all_of = runs.repeated(row["found"])
     np.add.at(change, runs.first[all_of], 1)
     np.add.at(change, runs.last[all_of] + WINDOW, -1)
+    split = np.flatnonzero(np.isin(runs.text, flagged(row["found"], "split")) & ~all_of)
+    if len(split):
+        single = runs.windows(data, split)
+        start = single.first[single.repeated(row["single"])]
+        np.add.at(change, start, 1)
+        np.add.at(change, start + WINDOW, -1)
     text, size, lows = (packed(row["compared"], c, k) for c, k in (("runs", np.uint64), ("sizes", np.int64), ("lows", np.int64)))
     if len(text):
         order, begin = np.argsort(text), np.r_[0, np.cumsum(size)[:-1]]
@@ -274,12 +315,14 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
 
     Windows are filed under the least hash in them, so equal windows meet in one shard.  Runs of windows
     whose whole text is the same are settled by hash.  The rest, where repeats begin and end, are
-    compared byte by byte in suffix order.
+    compared byte by byte in suffix order.  Where a frequent string is the least of very many different runs,
+    their windows are settled one by one by their own hashes, which spreads them over all shards.
     """
     blocks = stored(text_blocks(docs), "text-blocks")
     total = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     shards = 1 + total // SHARD_BYTES
     found = stored(filed_runs(blocks, shards).groupBy("shard").applyInArrow(compare_runs, FOUND), "repeats")
+    single = stored(filed_runs(blocks, shards, found).groupBy("shard").applyInArrow(compare_runs, FOUND), "single-repeats")
     picked = texts_to_compare(blocks, found, shards)
     compared = stored(picked.groupBy("shard").applyInArrow(earliest_documents, LOWS), "compared")
 
@@ -293,9 +336,11 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
                 out.append({"doc_id": doc_id, "n_bytes": high - low, "n_removed": int(mine.sum()), "n_spans": spans, "kept": data[low:high][~mine].tobytes()})
             yield pa.RecordBatch.from_pylist(out, CUT)
 
-    whole = F.collect_list(F.struct("runs", "lowest")).alias("found")
+    whole = F.collect_list(F.struct("runs", "lowest", "split")).alias("found")
+    alone = F.collect_list(F.struct("runs", "lowest")).alias("single")
     some = F.collect_list(F.struct("runs", "sizes", "lows")).alias("compared")
     both = blocks.join(found.groupBy("block").agg(whole), "block", "left").join(compared.groupBy("block").agg(some), "block", "left")
+    both = both.join(single.groupBy("block").agg(alone), "block", "left")
     return both.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

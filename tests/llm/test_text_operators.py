@@ -20,11 +20,12 @@ from ordermart.llm.license_scan import scan_licenses
 from ordermart.llm.paragraphs import repeated_paragraphs
 from ordermart.llm.pieces import PieceCodec, decode_pieces, encode_pieces, model_path
 from ordermart.llm.quality_rules import apply_quality_rules
-from ordermart.llm.repeated_text import remove_repeated_text
+from ordermart.llm.repeated_text import FOUND, HOT_RUNS, compare_runs, filed_runs, remove_repeated_text, text_blocks, texts_to_compare
 from ordermart.llm.simhash import simhash_groups
 from ordermart.llm.suffix_order import suffix_order
 from ordermart.llm.surrogates import replace_personal_data
 from ordermart.llm.toxicity import fitted_toxicity_model, score_toxicity
+from ordermart.llm.word_arrays import prefix_sums, range_hashes
 
 SPACE = "\x20\x09-\x0d"
 
@@ -86,6 +87,32 @@ def test_repeated_text_is_removed(documents, texts):
     assert found[40].n_removed == found[40].n_bytes > 0
 
 
+def test_frequent_string_in_ever_new_surroundings(spark):
+    """All runs around one string have the same least hash; they are spread, and repeats among them still go."""
+    rng = random.Random(6)
+    text = np.frombuffer("".join(rng.choice("abcdefghijklmnop") for _ in range(1 << 20)).encode(), np.uint8)
+    place = np.arange(len(text) - 15)
+    least = int(range_hashes(prefix_sums(text), place, place + 16).argmin())
+    common = text[least : least + 16].tobytes().decode()
+    around = ["".join(rng.choice("qrstuvwxyz") for _ in range(45)) for _ in range(HOT_RUNS + 500)]
+    docs = [(k, common.join(around[k * 500 : k * 500 + 500])) for k in range(len(around) // 500)]
+    docs += [(100, common.join(a[:5] + b[5:] for a, b in zip(around[:300], around[300:600], strict=True)))]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    blocks = text_blocks(table).localCheckpoint()
+    found = filed_runs(blocks, 64).groupBy("shard").applyInArrow(compare_runs, FOUND)
+    sizes = texts_to_compare(blocks, found, 64).selectExpr("shard", "length(data) as n").groupBy("shard").sum("n").collect()
+    assert max([0, *(r[1] for r in sizes)]) < 100_000
+    seen: dict[str, int] = {}
+    kept = {r.doc_id: bytes(r.kept).decode() for r in remove_repeated_text(table).collect()}
+    for i, doc in docs:
+        gone = np.zeros(len(doc), bool)
+        for k in range(len(doc) - 49):
+            if seen.setdefault(doc[k : k + 50], i) < i:
+                gone[k : k + 50] = True
+        assert kept[i] == "".join(c for c, g in zip(doc, gone, strict=True) if not g)
+    assert 0 < len(kept[100]) < len(docs[-1][1])
+
+
 def test_suffix_order():
     rng = np.random.default_rng(0)
     for size, letters in ((1, 1), (40, 1), (300, 2), (3000, 5)):
