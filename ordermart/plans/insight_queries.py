@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.dates import utc_date, utc_month
 from ordermart.functions.text import id_part, strip_space
-from ordermart.operators import impact
+from ordermart.operators import impact, restatements
 from ordermart.operators.history import latest_versions
 from ordermart.plans import audit_queries, change_queries, shop_queries
 from ordermart.sources.tables import read_source, read_table, shop_sources, table_path
@@ -25,7 +26,7 @@ FROM (SELECT DISTINCT * FROM raw_payments) GROUP BY ALL
 def payment_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed and pending payments per method and landing day, which the payment marts leave out."""
     rows = read_table(spark, tables_dir, "raw_payments").distinct()
-    counted = rows.groupBy(F.col("paymentmethod").alias("payment_method"), F.to_date("loaded_at").alias("landing_date")).agg(
+    counted = rows.groupBy(F.col("paymentmethod").alias("payment_method"), utc_date(F.col("loaded_at")).alias("landing_date")).agg(
         F.count("*").alias("payments"),
         F.count_if(F.col("status") == "fail").alias("failed"),
         F.count_if(F.col("status") == "pending").alias("pending"),
@@ -69,7 +70,7 @@ def impact_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = change_queries.impacted_names(spark, tables_dir).where("kind = 'model'")
     opened = spark.read.parquet(table_path(tables_dir, "change_sets"))
     hits = names.select("change_id", F.col("name").alias("model")).distinct().join(opened, "change_id", "left")
-    counted = hits.groupBy(F.trunc("opened_at", "month").alias("month"), "model").agg(
+    counted = hits.groupBy(utc_month(F.col("opened_at")).alias("month"), "model").agg(
         F.count("*").alias("change_sets"), F.array_sort(F.collect_set("project")).alias("projects")
     )
     order = Window.partitionBy("month").orderBy(F.desc("change_sets"), "model")
@@ -82,16 +83,17 @@ def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     for group, name in sources:
         table = read_source(spark, sources, group, name)
         landed = F.col("loaded_at") if "loaded_at" in table.columns else F.lit(None).cast("timestamp")
+        day = utc_date(landed)
         one = table.agg(
             F.lit(name).alias("source_table"),
             F.count("*").alias("rows"),
             F.max(landed).alias("last_loaded_at"),
-            (F.datediff(F.max(landed), F.min(landed)) + 1 - F.count_distinct(F.to_date(landed))).cast("int").alias("silent_days"),
+            (F.datediff(F.max(day), F.min(day)) + 1 - F.count_distinct(day)).cast("int").alias("silent_days"),
         )
         rows = one if rows is None else rows.union(one)
     freshest = rows.agg(F.max("last_loaded_at").alias("freshest"))
     return rows.join(F.broadcast(freshest)).select(
-        "source_table", "rows", "last_loaded_at", F.datediff("freshest", "last_loaded_at").alias("behind_days"), "silent_days"
+        "source_table", "rows", "last_loaded_at", F.datediff(utc_date(F.col("freshest")), utc_date(F.col("last_loaded_at"))).alias("behind_days"), "silent_days"
     )
 
 
@@ -146,3 +148,23 @@ def unassessed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.join(answers, impact.REPORT_KEY, "left").where("status is null or status != 'ok'").select(
         *impact.REPORT_KEY, "file_path", F.coalesce("status", F.lit("missing")).alias("reason"), "error_text"
     )
+
+
+REVENUE_RESTATEMENTS_SQL = """
+WITH pairs AS (
+  SELECT date_trunc('month', o.order_date)::DATE AS order_month,
+         date_trunc('month', greatest(o.loaded_at, p.loaded_at))::DATE AS known_month, p.amount
+  FROM raw_orders o JOIN raw_payments p ON p.orderid = o.id WHERE p.amount IS NOT NULL
+), added AS (
+  SELECT order_month, known_month, (sum(amount)::DECIMAL(38,2) / 100)::DECIMAL(28,2) AS added_revenue
+  FROM pairs GROUP BY ALL
+)
+SELECT order_month, known_month, added_revenue,
+       sum(added_revenue) OVER (PARTITION BY order_month ORDER BY known_month)::DECIMAL(28,2) AS known_revenue
+FROM added
+"""
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each order month's reported revenue grew after the month, as late orders and payments landed."""
+    return restatements.revenue_restatements(read_table(spark, tables_dir, "raw_orders"), read_table(spark, tables_dir, "raw_payments"))
