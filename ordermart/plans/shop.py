@@ -130,3 +130,38 @@ def shop_deploy(spark: SparkSession, tables_dir: str, target: str, view_prefix:
     models = build_shop(spark, tables_dir, target, view_prefix=view_prefix)
     results = shop_checks(models)
     return materialize_table(results.coalesce(1), f"{target}/_check_results")
+
+
+def column_catalog(models: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of each model: type, rows, NULLs and exact number of distinct values.
+
+    A model is read once for all of its columns: rows become (position, value) pairs, which are counted
+    by value before they are shuffled.  Doubles have no count of distinct values, as their last digits
+    may vary between runs.
+    """
+    fields = [(name, f.name, k, f.dataType.simpleString()) for name, df in models.items() for k, f in enumerate(df.schema, 1)]
+    spark = next(iter(models.values())).sparkSession
+    columns = spark.createDataFrame(fields, "model string, column_name string, position int, data_type string")
+
+    def values(name: str, df: DataFrame) -> DataFrame:
+        texts = F.array(*(F.lit("") if f.dataType.typeName() == "double" else F.col(f.name).cast("string") for f in df.schema))
+        is_null = F.array(*(F.col(f.name).isNull() for f in df.schema))
+        pairs = F.explode(F.arrays_zip(F.sequence(F.lit(1), F.size(texts)).alias("position"), texts.alias("value"), is_null.alias("is_null")))
+        return df.select(F.lit(name).alias("model"), pairs.alias("c")).select("model", "c.*")
+
+    counted = reduce(DataFrame.union, (values(name, df) for name, df in models.items()))
+    by_value = counted.groupBy("model", "position", "value", "is_null").agg(F.count("*").alias("n"))
+    sums = by_value.groupBy("model", "position").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("is_null"), F.col("n"))).alias("nulls"), F.count("value").alias("distinct")
+    )
+    zero = F.lit(0).cast("long")
+    return columns.join(sums, ["model", "position"], "left").select(
+        "model", "column_name", "position", "data_type", F.coalesce("rows", zero).alias("rows"), F.coalesce("nulls", zero).alias("nulls"),
+        F.when(F.col("data_type") != "double", F.coalesce("distinct", zero)).alias("distinct_values"),
+    )
+
+
+def docs_catalog(spark: SparkSession, tables_dir: str, target: str, view_prefix: str = "") -> DataFrame:
+    """Documentation run: full build, then the catalog of all columns of the new build, stored with it."""
+    models = build_shop(spark, tables_dir, target, view_prefix=view_prefix)
+    return materialize_table(column_catalog({m: models[m] for m in MODELS}).coalesce(1), f"{target}/_columns")

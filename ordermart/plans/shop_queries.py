@@ -146,6 +146,11 @@ def shop_deploy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shop.shop_deploy(spark, tables_dir, new_run_folder(spark, "shop_deploy"), view_prefix="shop_deploy__")
 
 
+def docs_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every column of the 13 built models with its type, NULLs and distinct values."""
+    return shop.docs_catalog(spark, tables_dir, new_run_folder(spark, "docs_catalog"), view_prefix="docs_catalog__")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 STAGED_CTES = """
