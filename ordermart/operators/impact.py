@@ -26,9 +26,9 @@ DETAIL_NAME_LIMIT = 20
 
 
 def parsed_reports(reports: DataFrame) -> DataFrame:
-    """Distinct reports with status, the chosen JSON text and the payload variant."""
+    """Distinct reports with status, the chosen JSON text, the payload variant and a failed command's error text."""
     parsed = reports.dropDuplicates(REPORT_KEY).select(
-        *REPORT_KEY, "unique_id", "success", parse_payload(F.col("output")).alias("p")
+        *REPORT_KEY, "unique_id", "success", strip_space(F.col("output")).alias("said"), parse_payload(F.col("output")).alias("p")
     )
     status = (
         F.when(~F.col("success"), F.lit("failed"))
@@ -45,6 +45,7 @@ def parsed_reports(reports: DataFrame) -> DataFrame:
         (ok & F.col("p.text").startswith("{") & items.isNotNull()).alias("has_items"),
         F.when(ok, F.col("p.text")).alias("payload_text"),
         F.when(ok, F.col("p.payload")).alias("payload"),
+        F.when(~F.col("success") & (F.col("said") != ""), F.col("said")).alias("error_text"),
     )
 
 

@@ -240,7 +240,7 @@ SELECT change_id, request_key, 'report_without_request' FROM (SELECT * FROM r EX
 
 def change_comment_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each change set's review comment as Markdown parts under the comment size limit."""
-    from ordermart.plans.reporting import comment_markdown
+    from ordermart.plans.comment import comment_markdown
 
     outputs = run_change_outputs(spark, read_change_tables(spark, tables_dir), new_run_folder(spark, "comment"))
     return comment_markdown(outputs)

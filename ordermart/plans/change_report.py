@@ -12,15 +12,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.operators import changes, impact
 from ordermart.sources.sinks import materialize_table
 from ordermart.sources.tables import CHANGE_TABLES, read_tables
 
-REPORT_COLUMNS = (
-    "change_id", "file_path", "unique_id", "model_name", "change_type", "added_columns", "removed_columns",
-    "modified_columns", "requests", "impacted_models", "impacted_projects", "impacted_columns",
-)
+_TEXT, _TEXTS, _COUNT = T.StringType(), T.ArrayType(T.StringType()), T.LongType()
+REPORT_SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("change_id", _COUNT), ("file_path", _TEXT), ("unique_id", _TEXT), ("model_name", _TEXT), ("change_type", _TEXT),
+    ("added_columns", _TEXTS), ("removed_columns", _TEXTS), ("modified_columns", _TEXTS),
+    ("requests", _COUNT), ("impacted_models", _COUNT), ("impacted_projects", _COUNT), ("impacted_columns", _COUNT),
+)])
 
 
 @dataclass
@@ -62,7 +65,7 @@ class ChangeAnalysis:
             .join(summary, on=changes.FILE_KEY, how="left")
             .withColumn("requests", F.coalesce("requests", F.lit(0).cast("long")))
         )
-        return joined.select(*REPORT_COLUMNS)
+        return joined.select(*REPORT_SCHEMA.names)
 
 
 def change_analysis(tables: dict[str, DataFrame]) -> ChangeAnalysis:

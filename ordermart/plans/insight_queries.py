@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import utc_date, utc_month
-from ordermart.functions.text import id_part, strip_space
+from ordermart.functions.text import id_part
 from ordermart.operators import impact, restatements
 from ordermart.operators.history import latest_versions
 from ordermart.plans import audit_queries, change_queries, shop_queries
@@ -139,11 +139,7 @@ def breaking_column_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unassessed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impact requests without a usable answer, with the reason and the failed command's error text."""
-    reports = read_table(spark, tables_dir, "impact_reports").dropDuplicates(impact.REPORT_KEY)
-    text = strip_space(F.col("output"))
-    error = F.when(~F.col("success") & (text != ""), text)
-    status = impact.read_impact_reports(reports).select(*impact.REPORT_KEY, "status")
-    answers = status.join(reports.select(*impact.REPORT_KEY, error.alias("error_text")), impact.REPORT_KEY)
+    answers = impact.parsed_reports(read_table(spark, tables_dir, "impact_reports")).select(*impact.REPORT_KEY, "status", "error_text")
     requests = change_queries.impact_requests(spark, tables_dir).select(*impact.REPORT_KEY, "file_path")
     return requests.join(answers, impact.REPORT_KEY, "left").where("status is null or status != 'ok'").select(
         *impact.REPORT_KEY, "file_path", F.coalesce("status", F.lit("missing")).alias("reason"), "error_text"

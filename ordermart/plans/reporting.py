@@ -1,178 +1,44 @@
-"""Change reports beyond the per-file table: restartable incremental runs and the review comment.
+"""Restartable change reports that add only the change sets not yet reported.
 
-``run_incremental_report`` adds change sets to a report table in batches of
-change ids not yet reported; each batch is committed whole, so after a stop a
-rerun neither loses nor repeats a change set.
-
-``comment_markdown`` renders each change set's report as the Markdown review
-comment, split into parts under a size limit.  Lines are numbered per change
-set and parts are cut on line boundaries from a running length, so no change
-set is ever assembled in one piece before splitting.
+Change sets are reported in batches; each batch is committed whole, so after a
+stop a rerun neither loses nor repeats a change set.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.plans.change_report import change_analysis
+from ordermart.plans.change_report import REPORT_SCHEMA, change_analysis, stage_reports
 from ordermart.sources.versioned import BatchLog
 
 PROCESSED, REPORT = "processed_change_sets", "change_report"
 _IDS = T.StructType([T.StructField("change_id", T.LongType())])
 CHANGE_KEYED = ("changed_files", "column_snapshots", "select_spans", "file_diffs", "impact_reports")
 
-COMMENT_MARKER = "<!-- model-change-impact-report -->"
-COMMENT_LIMIT = 60_000
-
 
 def run_incremental_report(spark: SparkSession, tables: dict[str, DataFrame], target: str, batch_size: int) -> DataFrame:
-    """Report every change set not yet in the report table at ``target``, ``batch_size`` at a time."""
+    """Report every change set not yet in the report table at ``target``, about ``batch_size`` at a time.
+
+    A batch is a range of change ids.  Its reports are parsed once and stored beside the log.
+    """
     log = BatchLog(spark, target)
-    schema = change_analysis(tables).report().schema
     all_sets = tables["changed_files"].select("change_id").distinct()
     while True:
         n = log.next_batch()
         pending = all_sets.join(log.read_append(PROCESSED, _IDS), on="change_id", how="left_anti")
-        log.write(PROCESSED, n, pending.orderBy("change_id").limit(batch_size))
+        share = min(1.0, batch_size / max(1, pending.count()))
+        last = pending.agg(F.percentile_approx("change_id", share)).first()[0]
+        if last is None:
+            return log.read_append(REPORT, REPORT_SCHEMA)
+        log.write(PROCESSED, n, pending.where(F.col("change_id") <= last))
         batch = spark.read.schema(_IDS).parquet(f"{target}/{PROCESSED}/n={n}")
-        if batch.isEmpty():
-            break
         subset = {
             name: (df.join(batch, on="change_id", how="left_semi") if name in CHANGE_KEYED else df)
             for name, df in tables.items()
         }
-        log.write(REPORT, n, change_analysis(subset).report())
+        analysis = change_analysis(subset)
+        names = stage_reports(analysis, f"{target}/_reports/n={n}")
+        log.write(REPORT, n, analysis.report(names))
         log.commit(n, None)
-    return log.read_append(REPORT, schema)
-
-
-def _line(order, text) -> F.Column:
-    return F.struct(order.alias("o"), text.alias("text"))
-
-
-def comment_lines(outputs: dict[str, DataFrame]) -> DataFrame:
-    """(change_id, sort key, text) for every line of every change set's comment.
-
-    ``outputs`` are the stored change report outputs (``run_change_outputs``).
-    """
-    stats, report, details = outputs["stats"], outputs["report"], outputs["details"]
-    requests = outputs["requests"].join(
-        outputs["parsed"].select("change_id", "request_key", "status"), on=["change_id", "request_key"], how="left"
-    )
-
-    def key(section, file, block, request, line=None) -> F.Column:
-        if line is None:
-            request, line = F.lit(""), request
-        return F.struct(
-            section.cast("int").alias("section"), file.cast("string").alias("file"), block.cast("int").alias("block"),
-            request.cast("string").alias("request"), line.cast("int").alias("line"),
-        )
-
-    lit = F.lit
-    header = stats.select(
-        "change_id",
-        F.inline(F.array(
-            _line(key(lit(0), lit(""), lit(0), lit(1)), lit(COMMENT_MARKER)),
-            _line(key(lit(0), lit(""), lit(0), lit(2)), lit("## Model change impact")),
-            _line(key(lit(0), lit(""), lit(0), lit(3)), lit("")),
-            _line(key(lit(0), lit(""), lit(0), lit(4)), F.format_string("Changed files: %d", "changed_files")),
-            _line(key(lit(0), lit(""), lit(0), lit(5)), F.format_string("Changed model files: %d", "changed_model_files")),
-            _line(key(lit(0), lit(""), lit(0), lit(6)), F.format_string("Impact requests: %d", "requests")),
-            _line(key(lit(0), lit(""), lit(0), lit(7)), lit("")),
-            _line(key(lit(0), lit(""), lit(0), lit(8)), F.when(
-                F.col("changed_model_files") == 0, lit("No model SQL files changed.")
-            ).otherwise(lit("| File | Models impacted | Projects impacted | Columns impacted |"))),
-            _line(key(lit(0), lit(""), lit(0), lit(9)), F.when(
-                F.col("changed_model_files") > 0, lit("| :- | -: | -: | -: |")
-            )),
-        )),
-    ).where(F.col("text").isNotNull())
-    table_rows = report.select(
-        "change_id",
-        _line(key(lit(1), F.col("file_path"), lit(0), lit(0)), F.format_string(
-            "| %s | **%d** | **%d** | **%d** |", "file_path", "impacted_models", "impacted_projects", "impacted_columns"
-        )).alias("l"),
-    ).select("change_id", "l.*")
-
-    def changes_line(label: str, col: str) -> F.Column:
-        return F.when(F.size(col) > 0, F.concat(lit(f"  - {label}: "), F.array_join(col, ", ")))
-
-    no_changes = (F.size("added_columns") + F.size("removed_columns") + F.size("modified_columns")) == 0
-    file_blocks = report.select(
-        "change_id",
-        F.inline(F.array(
-            _line(key(lit(2), F.col("file_path"), lit(0), lit(1)), lit("<details>")),
-            _line(key(lit(2), F.col("file_path"), lit(0), lit(2)), F.format_string(
-                "<summary>%s | %d models | %d projects | %d columns</summary>",
-                "file_path", "impacted_models", "impacted_projects", "impacted_columns")),
-            _line(key(lit(2), F.col("file_path"), lit(0), lit(3)), lit("")),
-            _line(key(lit(2), F.col("file_path"), lit(0), lit(4)), F.concat(lit("### "), F.col("file_path"))),
-            _line(key(lit(2), F.col("file_path"), lit(0), lit(5)), F.format_string("- Model: `%s`", "model_name")),
-            _line(key(lit(2), F.col("file_path"), lit(0), lit(6)), F.format_string("- Model id: `%s`", "unique_id")),
-            _line(key(lit(2), F.col("file_path"), lit(0), lit(7)), F.format_string("- Type of change: **%s**", "change_type")),
-            _line(key(lit(2), F.col("file_path"), lit(0), lit(8)), F.when(no_changes, lit("- Column changes: none"))
-                  .otherwise(lit("- Column changes:"))),
-            _line(key(lit(2), F.col("file_path"), lit(0), lit(9)), changes_line("Added", "added_columns")),
-            _line(key(lit(2), F.col("file_path"), lit(0), lit(10)), changes_line("Removed", "removed_columns")),
-            _line(key(lit(2), F.col("file_path"), lit(0), lit(11)), changes_line("Modified", "modified_columns")),
-            _line(key(lit(2), F.col("file_path"), lit(9), lit(1)), lit("")),
-            _line(key(lit(2), F.col("file_path"), lit(9), lit(2)), lit("</details>")),
-            _line(key(lit(2), F.col("file_path"), lit(9), lit(3)), lit("")),
-        )),
-    ).where(F.col("text").isNotNull())
-    per_file_request = report.select("change_id", "file_path", "unique_id").join(
-        requests.select("change_id", "unique_id", "request_key", "status"), on=["change_id", "unique_id"]
-    )
-    request_heads = per_file_request.select(
-        "change_id",
-        _line(key(lit(2), F.col("file_path"), lit(1), F.col("request_key"), lit(0)), F.concat(
-            lit("- Impact of `"), F.col("request_key"), lit("`: "),
-            F.coalesce(F.col("status"), lit("not reported")),
-        )).alias("l"),
-    ).select("change_id", "l.*")
-    detail_text = (
-        F.when(F.col("kind") == "item", F.format_string(
-            "  - %s%s depth %s%s", F.when(F.col("project") != "", F.concat(F.col("project"), lit("."))).otherwise(lit("")),
-            F.col("model_name"), F.coalesce(F.col("depth").cast("string"), lit("unknown")),
-            F.when(F.col("columns") != "", F.concat(lit(" (columns: "), F.col("columns"), lit(")"))).otherwise(lit("")),
-        ))
-        .when(F.col("kind") == "model", F.concat(lit("  - "), F.col("model_name")))
-        .when(F.col("kind") == "more", F.format_string("  - (+%d more)", "remaining"))
-        .otherwise(F.concat(lit("  - Columns reported: "), F.col("columns")))
-    )
-    detail_rows = per_file_request.join(details, on=["change_id", "request_key"]).select(
-        "change_id",
-        _line(key(lit(2), F.col("file_path"), lit(1), F.col("request_key"), F.col("line_no")), detail_text).alias("l"),
-    ).select("change_id", "l.*")
-    return header.unionByName(table_rows).unionByName(file_blocks, allowMissingColumns=True).unionByName(
-        request_heads, allowMissingColumns=True
-    ).unionByName(detail_rows, allowMissingColumns=True)
-
-
-def comment_markdown(outputs: dict[str, DataFrame], limit: int = COMMENT_LIMIT) -> DataFrame:
-    """(change_id, part, parts, body): each change set's comment in parts of at most ``limit`` characters."""
-    lines = comment_lines(outputs).select("change_id", "o", "text")
-    per_set = Window.partitionBy("change_id")
-    ordered = per_set.orderBy("o")
-    numbered = lines.select(
-        "change_id", "text",
-        F.row_number().over(ordered).alias("line_no"),
-        (F.sum(F.length("text") + 1).over(ordered.rowsBetween(Window.unboundedPreceding, -1))).alias("before"),
-    )
-    budget = limit - len(COMMENT_MARKER) - 40
-    parted = numbered.select(
-        "change_id", "line_no", "text",
-        (F.floor(F.coalesce("before", F.lit(0)) / F.lit(budget)) + 1).cast("int").alias("part"),
-    )
-    bodies = parted.groupBy("change_id", "part").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]), "\n"
-        ).alias("body")
-    )
-    with_count = bodies.withColumn("parts", F.max("part").over(Window.partitionBy("change_id")))
-    body = F.when(F.col("parts") > 1, F.concat(
-        F.lit(COMMENT_MARKER + "\n"), F.format_string("<!-- part %d/%d -->\n\n", "part", "parts"), F.col("body")
-    )).otherwise(F.col("body"))
-    return with_count.select("change_id", "part", "parts", body.alias("body"))
