@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,9 +23,10 @@ MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 #: Characters at the end of a piece by which candidates are looked up.
 TAIL_CHARS = 3
-#: Encoded words kept per task; the store is emptied when full.
-KEPT_WORDS = 300_000
+#: Encoded words kept in each of two stores, the words in use and those used before.
+KEPT_WORDS = 150_000
 KEPT_PAIRS = 400_000
+KEPT_TAILS = 100_000
 KEPT_WORD_CHARS = 64
 
 
@@ -40,7 +41,10 @@ class PieceLengths(dict):
             self[tail] = (*sorted({*self[tail], *self[tail[1:]]}, reverse=True),)
 
     def __missing__(self, tail: str) -> tuple[int, ...]:
-        return self[tail[1:]] if len(tail) > 1 else (1,)
+        sizes = self[tail[1:]] if len(tail) > 1 else (1,)
+        if len(self) < KEPT_TAILS:
+            self[tail] = sizes
+        return sizes
 
 
 def separate_units(pieces: Iterable[str]) -> re.Pattern[str]:
@@ -59,8 +63,12 @@ def separate_units(pieces: Iterable[str]) -> re.Pattern[str]:
     return re.compile(f"{MARK}*[{letters}]+|{MARK}*[^{letters}{MARK}]+|{MARK}+")
 
 
+def packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class PieceCodec(dict):
-    """Ids of text units, looked up or computed.
+    """Ids of text units, as bytes of 32-bit numbers, looked up or computed.
 
     The lattice has a boundary after every character.  Of all pieces that end at a boundary, one
     survives: the piece that the model's merges leave standing beside the piece before it.  So
@@ -86,11 +94,13 @@ class PieceCodec(dict):
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, unit: str) -> tuple[int, ...]:
-        ids = tuple(self.viterbi(unit))
+    def __missing__(self, unit: str) -> bytes:
+        ids = self.older.get(unit) or packed(self.viterbi(unit) if len(unit) > KEPT_WORD_CHARS else self.short_viterbi(unit))
         if len(unit) <= KEPT_WORD_CHARS:
             if len(self) >= KEPT_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[unit] = ids
         return ids
@@ -104,6 +114,22 @@ class PieceCodec(dict):
         self.pairs[left, right] = stay
         return stay
 
+    def short_viterbi(self, text: str) -> list[int]:
+        """As :meth:`viterbi`, for a text within one window, which needs no boundary committed early."""
+        known, pairs, lengths = self.ids.get, self.pairs.get, self.lengths
+        pieces, backs = [-1], [0]
+        for end in range(1, len(text) + 1):
+            for size in lengths[text[end - TAIL_CHARS : end] if end > TAIL_CHARS else text[:end]]:
+                if size <= end:
+                    piece = known(text[end - size : end], -1)
+                    if piece >= 0 or size == 1:
+                        stay = pairs((pieces[end - size], piece))
+                        if stay or (stay is None and self.stand(pieces[end - size], piece)):
+                            break
+            pieces.append(piece)
+            backs.append(end - size)
+        return self.path(text, 0, len(text), pieces, backs)
+
     def viterbi(self, text: str) -> Iterator[int]:
         """Ids of ``text``, given out as soon as all surviving paths share a boundary."""
         base, pieces, backs = 0, [-1], [0]  # of boundaries from ``base`` on: the surviving piece, and its start
@@ -144,17 +170,17 @@ class PieceCodec(dict):
             end = start
         return found[::-1]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text.  A mark that the text itself holds is kept by its bytes."""
         if not text:
-            return []
+            return np.zeros(0, np.int32)
         parts = []
         for part in re.split(f"({MARK}+)", " " + text):
             if part[:1] == MARK:
-                parts.append([self.byte_ids[b] for b in part.encode()])
+                parts.append(packed(self.byte_ids[b] for b in part.encode()))
             else:
                 parts.extend(map(self.__getitem__, self.units.findall(part.replace(" ", MARK))))
-        return list(chain.from_iterable(parts))
+        return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for."""
@@ -171,13 +197,15 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, check: bool = False) -> DataFrame:
     """``docs`` with ``piece_ids``, the ids of each whole text.
 
-    Null texts have null ids and empty texts none.  Other columns stay; a column that is already named
-    ``piece_ids`` is replaced.
+    Null texts have null ids and empty texts none.  With ``check``, ``restored`` tells whether the ids
+    decode to the text, which a null text does.  Other columns stay; those already named ``piece_ids``,
+    and ``restored`` with ``check``, are replaced.
     """
-    kept = docs.drop("piece_ids")
+    added = {"piece_ids": T.ArrayType(T.IntegerType())} | ({"restored": T.BooleanType()} if check else {})
+    kept = docs.drop(*added)
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,11 +214,15 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = part.column("text").to_pylist()
-                ids = [None if t is None else np.array(codec.encode(t), np.int32) for t in texts]
-                column = pa.array(ids, pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, "piece_ids"])
+                ids = [None if t is None else codec.encode(t) for t in texts]
+                columns = [*part.columns, pa.array(ids, pa.list_(pa.int32()))]
+                if check:
+                    columns.append(pa.array([t is None or codec.decode(i.tolist()) == t for t, i in zip(texts, ids, strict=True)]))
+                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, *added])
+        # The worker goes on to other tasks, of this job or another.
+        codec.older.clear()
 
-    return kept.mapInArrow(encode, T.StructType([*kept.schema, T.StructField("piece_ids", T.ArrayType(T.IntegerType()))]))
+    return kept.mapInArrow(encode, T.StructType([*kept.schema, *(T.StructField(name, kind) for name, kind in added.items())]))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, column: str = "decoded") -> DataFrame:
@@ -215,7 +247,5 @@ def decode_pieces(encoded: DataFrame, model_file: str, column: str = "decoded")
 def encoded_documents(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    both = decode_pieces(encode_pieces(docs, model_path(folder)), model_path(folder))
-    return both.select(
-        "doc_id", F.size("piece_ids").alias("n_ids"), "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored")
-    )
+    encoded = encode_pieces(docs, model_path(folder), check=True)
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_ids"), "piece_ids", "restored")

@@ -252,6 +252,7 @@ def test_pieces(documents, texts):
     path = model_path()
     rows = decode_pieces(encode_pieces(documents, path), path).collect()
     assert {r.doc_id: r.decoded for r in rows} == texts
+    assert all(r.restored for r in encode_pieces(documents, path, check=True).collect())
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     for row in rows:
         if row.text is not None and "▁" not in row.text:
@@ -260,7 +261,7 @@ def test_pieces(documents, texts):
     rng = random.Random(2)
     for letters in ("ab", "etaoinshr", "xé漢🎉"):
         text = "".join(rng.choice(letters) for _ in range(3000))
-        assert codec.encode(text) == library.encode(text)
+        assert codec.encode(text).tolist() == library.encode(text)
 
 
 @pytest.mark.parametrize(
