@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.decontamination import find_benchmark_copies
-from ordermart.llm.pieces import decode_pieces, encode_pieces, model_path
+from ordermart.llm.pieces import encode_pieces, model_path
 from ordermart.llm.simhash import simhash_groups
 from ordermart.llm.surrogates import replace_personal_data
 from ordermart.llm.tables import read_table, stored
@@ -49,8 +49,7 @@ def replace_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their piece ids, and whether the ids decode to the text."""
-    both = decode_pieces(encode_pieces(docs, model_path()), model_path())
-    return both.withColumn("restored", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
+    return encode_pieces(docs, model_path(), check=True)
 
 
 STAGES = (
