@@ -6,8 +6,10 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ KEPT_WORDS = 150_000
 KEPT_PAIRS = 400_000
 KEPT_TAILS = 100_000
 KEPT_WORD_CHARS = 64
+IDLE_SECONDS = 3
 
 
 class PieceLengths(dict):
@@ -193,10 +196,35 @@ def codec_of(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+@contextmanager
+def borrowed_codec(model: bytes) -> Iterator[PieceCodec]:
+    """The worker's codec, which it forgets when no task has asked for it for a while.
+
+    Workers outlive the job that they were started for; the next one needs their memory.
+    """
+    global _FORGET
+    _FORGET.cancel()
+    try:
+        yield codec_of(model)
+    finally:
+        _FORGET = Timer(IDLE_SECONDS, codec_of.cache_clear)
+        _FORGET.daemon = True
+        _FORGET.start()
+
+
+_FORGET = Timer(0, codec_of.cache_clear)
+
+
 def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def encode_pieces(docs: DataFrame, model_file: str, check: bool = False) -> DataFrame:
     """``docs`` with ``piece_ids``, the ids of each whole text.
 
@@ -209,18 +237,14 @@ def encode_pieces(docs: DataFrame, model_file: str, check: bool = False) -> Data
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_of(model.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+        with borrowed_codec(model.value) as codec:
+            for part in small_batches(batches):
                 texts = part.column("text").to_pylist()
                 ids = [None if t is None else codec.encode(t) for t in texts]
                 columns = [*part.columns, pa.array(ids, pa.list_(pa.int32()))]
                 if check:
                     columns.append(pa.array([t is None or codec.decode(i.tolist()) == t for t, i in zip(texts, ids, strict=True)]))
                 yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, *added])
-        # The worker goes on to other tasks, of this job or another.
-        codec.older.clear()
 
     return kept.mapInArrow(encode, T.StructType([*kept.schema, *(T.StructField(name, kind) for name, kind in added.items())]))
 
@@ -231,15 +255,10 @@ def decode_pieces(encoded: DataFrame, model_file: str, column: str = "decoded")
     model = encoded.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_of(model.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = part.column("piece_ids")
-                texts = [codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, column]
-                )
+        with borrowed_codec(model.value) as codec:
+            for part in small_batches(batches):
+                texts = [codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in part.column("piece_ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, column])
 
     return kept.mapInArrow(decode, T.StructType([*kept.schema, T.StructField(column, T.StringType())]))
 
