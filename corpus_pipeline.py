@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +16,31 @@ from ordermart.llm.tables import read_table, stored
 from ordermart.llm.toxicity import TOXIC_SCORE, fitted_toxicity_model, score_toxicity
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+#: Texts that go to a Python worker at once.
+BATCH_ROWS = 1000
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with few texts in each batch for Python workers, as whole documents can be long."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a toxicity score below ``TOXIC_SCORE``."""
     model = fitted_toxicity_model(docs, read_table(spark, tables_dir, "labels"))
     return score_toxicity(docs, model).where(F.col("score") < TOXIC_SCORE).select(*docs.columns)
 
 
+@in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
@@ -32,12 +54,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     return single.union(first.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
+@in_small_batches
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that copy no benchmark item."""
     found = find_benchmark_copies(docs, read_table(spark, tables_dir, "benchmark"))
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
+@in_small_batches
 def replace_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with surrogates for personal data, and their new lengths."""
     new = replace_personal_data(docs)
@@ -47,6 +71,7 @@ def replace_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return new.select(*docs.columns)
 
 
+@in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their piece ids, and whether the ids decode to the text."""
     return encode_pieces(docs, model_path(), check=True)
