@@ -15,7 +15,6 @@ from ordermart.llm.surrogates import replace_personal_data
 from ordermart.llm.tables import read_table, stored
 from ordermart.llm.toxicity import TOXIC_SCORE, fitted_toxicity_model, score_toxicity
 
-
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 #: Texts that go to a Python worker at once.
@@ -37,7 +36,8 @@ def in_small_batches(stage: Stage) -> Stage:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a toxicity score below ``TOXIC_SCORE``."""
     model = fitted_toxicity_model(docs, read_table(spark, tables_dir, "labels"))
-    return score_toxicity(docs, model).where(F.col("score") < TOXIC_SCORE).select(*docs.columns)
+    scored = score_toxicity(docs.withColumnRenamed("score", "own_score"), model).where(F.col("score") < TOXIC_SCORE)
+    return scored.drop("score").withColumnRenamed("own_score", "score").select(*docs.columns)
 
 
 @in_small_batches
