@@ -105,19 +105,6 @@ def words_of(texts: pa.Array, table: bytes) -> Iterator[Words]:
         yield find_words(rows, raw, bounds, table)
 
 
-def lines_of(texts: pa.Array, table: bytes) -> Iterator[tuple[Words, np.ndarray, np.ndarray]]:
-    """As :func:`words_of`, with lines in place of texts, and the row and number in its text of each line."""
-    for rows, raw, bounds in text_chunks(texts):
-        breaks = np.flatnonzero(np.frombuffer(raw, np.uint8) == 10) + 1
-        starts = np.sort(np.r_[bounds[:-1], breaks])
-        row = np.searchsorted(bounds[:-1], starts, "right") - 1
-        # An empty text starts where the next one does, and a final line break where the next text does.
-        new = np.r_[True, starts[1:] != starts[:-1]] if len(starts) else np.zeros(0, bool)
-        starts, row = starts[new], row[new]
-        number = np.arange(len(row)) - np.searchsorted(row, row)
-        yield find_words(range(len(starts)), raw, np.r_[starts, len(raw)], table), row + rows.start, number
-
-
 def find_words(rows: range, raw: bytes, bounds: np.ndarray, table: bytes) -> Words:
     """The words of texts that stand one after another in ``raw``."""
     data = np.frombuffer(raw.translate(table), np.uint8)

@@ -6,7 +6,7 @@ import hashlib
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -122,23 +122,52 @@ def test_suffix_order():
         assert [data[i : i + 50] for i in order] == sorted(data[i : i + 50] for i in range(size))
 
 
+def paragraph_words(text):
+    """The words of a text, and the shingle set of every run of 50 words by its first word."""
+    words = re.findall(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", (text or "").lower())
+    shingles = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+    return words, [frozenset(shingles[k : k + 46]) for k in range(len(words) - 49)]
+
+
+def check_paragraphs(texts, found):
+    """Compares passages with all pairs of paragraphs: near copies bound them, exact copies are in them."""
+    paragraphs = {i: paragraph_words(text)[1] for i, text in texts.items()}
+    near, exact = defaultdict(set), defaultdict(set)
+    for a, x in paragraphs.items():
+        for b, y in paragraphs.items():
+            for j, p in enumerate(x if b != a else ()):
+                for q in y:
+                    if p == q or (not p.isdisjoint(q) and len(p & q) >= 0.8 * len(p | q)):
+                        near[a] |= set(range(j, j + 50))
+                        exact[a] |= set(range(j, j + 50)) if p == q else set()
+    covered = defaultdict(set)
+    for r in found:
+        covered[r.doc_id] |= set(range(r.first_word, r.first_word + r.n_words))
+        assert r.n_words >= 50 and r.removed == (r.doc_id != r.kept_doc_id) and r.kept_doc_id <= r.doc_id
+    assert covered.keys() == near.keys()
+    assert not {i: exact[i] - covered[i] for i in near if exact[i] - covered[i]}
+    assert not {i: covered[i] - near[i] for i in near if covered[i] - near[i]}
+
+
 def test_repeated_paragraphs(documents, texts):
-    lines = []
-    for i, text in texts.items():
-        for k, line in enumerate((text or "").split("\n")):
-            words = re.findall(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", line)
-            if len(words) >= 5:
-                lines.append(((i, k), {tuple(words[j : j + 5]) for j in range(len(words) - 4)}))
-    groups = Groups()
-    for a, x in lines:
-        for b, y in lines:
-            if len(x & y) >= 0.8 * len(x | y):
-                groups.join(a, b)
-    size = Counter(groups.top(a) for a, _ in lines)
-    expected = {a: groups.top(a) for a, _ in lines if size[groups.top(a)] > 1}
     found = repeated_paragraphs(documents).collect()
-    assert {(r.doc_id, r.paragraph): (r.kept_doc_id, r.kept_paragraph) for r in found} == expected
-    assert (60, 1) in expected
+    check_paragraphs({i: text for i, text in texts.items() if i != 74}, found)
+    assert {r.kept_doc_id for r in found if 60 <= r.doc_id < 65} == {60}
+
+
+def test_paragraphs_inside_long_lines(spark):
+    """Made-up documents of one line each: a passage with other words around it, also edited or repeated at home."""
+    rng = random.Random(11)
+    passage = [f"{w}{k}" for k, w in enumerate(sentence(rng, 60).split())]
+    edited = [*passage[:29], "changed", *passage[30:]]
+    longer = [*passage[:30], "added", *passage[30:]]
+    parts = [passage, passage, edited, longer, passage[:40], []]
+    texts = {k: " ".join([sentence(rng, 70), *part, sentence(rng, 70)]) for k, part in enumerate(parts)}
+    texts[6] = " ".join([sentence(rng, 55)] * 3)
+    rows = [*texts.items(), (None, texts[0])]
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    check_paragraphs(texts, found)
+    assert {(r.doc_id, r.kept_doc_id) for r in found} == {(k, 0) for k in range(4)}
 
 
 def test_benchmark_copies(spark, documents, texts):
