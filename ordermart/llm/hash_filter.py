@@ -20,8 +20,8 @@ def shared_filter(hashes: DataFrame) -> Broadcast:
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").cast("int") % 32)).alias("bits")
     )
     table = np.zeros(FILTER_BITS // 32, np.uint32)
-    found = words.toPandas()
-    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
+    found = words.toArrow()
+    table[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
     return hashes.sparkSession.sparkContext.broadcast(table)
 
 
