@@ -77,10 +77,10 @@ def simhash_groups(docs: DataFrame) -> DataFrame:
     distinct = marks.groupBy("mark").agg(F.min("doc_id").alias("id")).where("id is not null")
     members = distinct.select(F.explode(segment_variants(F.col("mark"))).alias("bucket"), "id")
     links = link_buckets(members, distinct.select("id", F.col("mark").alias("feature")), few_bits_apart)
-    found = distinct.join(components(links), "id", "left").select(
+    found = distinct.join(components(links).hint("merge"), "id", "left").select(
         "mark", F.coalesce("component_id", "id").alias("component_id")
     )
-    return marks.join(found, "mark", "left").select(
+    return marks.join(found.hint("merge"), "mark", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -59,6 +59,12 @@ def test_simhash_groups(documents, texts):
     assert found == {i: (f"{mark:016x}", groups.top(i)) for i, mark in marks.items()}
 
 
+def test_linking_broadcasts_no_table_that_grows(documents, capsys):
+    simhash_groups(documents).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_quality_counts(documents, texts):
     found = {r.doc_id: r for r in apply_quality_rules(documents).collect()}
     assert found.keys() == texts.keys()
