@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 #: Markers of the template.  A turn reads START role line-break text END line-break.
 START, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
+#: Characters of examples that a task gathers before it passes them on.
+BATCH_CHARS = 1 << 23
 
 EXAMPLES = (
-    "conv_id long, example int, prefix_turns int, prefix_chars long, text string, loss_start int, loss_end int"
+    "conv_id long, example int, prefix_turns int, prefix_chars long, context string, text string, "
+    "loss_start int, loss_end int"
 )
 DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
@@ -50,43 +53,50 @@ def parsed_turns(text: str) -> list[tuple[str, str]]:
 
 
 def chat_examples(conversations: DataFrame) -> DataFrame:
-    """One row per assistant turn: the turn trained on, and the context that leads to it.
+    """One row per assistant turn: the turn trained on, and the whole conversation that leads to it.
 
-    An example's full context is all text of its conversation's earlier rows followed by its own row,
-    so each turn is stored once and a conversation of any length takes space in proportion to it.
-    ``prefix_turns`` and ``prefix_chars`` say how much stands before the row, and characters
-    ``loss_start`` to ``loss_end`` of ``text`` are the only ones to train on.  Turns after the last
-    reply form a last row without a loss range.  :func:`with_context` writes contexts out.
+    An example reads ``context`` followed by ``text``.  ``context`` holds all turns up to the reply before,
+    ``text`` those since then; characters ``loss_start`` to ``loss_end`` of ``text`` are the only ones to
+    train on.  ``prefix_turns`` and ``prefix_chars`` measure the context.  Turns after the last reply form
+    a last row without a loss range.
 
     Turns go by ``turn`` (null first), ties by role and text; repeated rows are turns of their own.
     Null roles and texts count as empty.  Null conversation ids form one conversation.  Other columns
-    are ignored.  Rows stream through sorted tasks, which hold one example at a time.
+    are ignored.  Rows stream through sorted tasks.  Contexts grow with the square of a conversation's
+    turns; a task holds about ``BATCH_CHARS`` characters of them at a time.
     """
 
     def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conv, example, turns, chars, held, parts = None, 0, 0, 0, 0, []
+        conv, example, turns, context, held, parts = None, 0, 0, "", 0, []
+        rows, size = [], 0
 
         def row(start: int | None, end: int | None) -> tuple:
-            return None if conv == "null" else conv, example, turns - len(parts), chars, "".join(parts), start, end
+            own = "".join(parts)
+            return None if conv == "null" else conv, example, turns - len(parts), len(context), context, own, start, end
 
         for frame in frames:
-            rows = []
             for conv_id, role, text in zip(frame["conv"], frame["role"], frame["text"], strict=True):
                 if conv_id != conv:
                     if parts:
                         rows.append(row(None, None))
-                    conv, example, turns, chars, held, parts = conv_id, 0, 0, 0, 0, []
+                        size += len(context) + held
+                    conv, example, turns, context, held, parts = conv_id, 0, 0, "", 0, []
                 piece, start, end = formatted_turn(role, text)
                 parts.append(piece)
                 turns += 1
                 if role == TRAINED_ROLE:
                     rows.append(row(held + start, held + end))
-                    example, chars, held, parts = example + 1, chars + held + len(piece), 0, []
+                    context += rows[-1][5]
+                    size += len(context)
+                    example, held, parts = example + 1, 0, []
                 else:
                     held += len(piece)
-            yield example_frame(rows)
+                if size > BATCH_CHARS:
+                    yield example_frame(rows)
+                    rows, size = [], 0
         if parts:
-            yield example_frame([row(None, None)])
+            rows.append(row(None, None))
+        yield example_frame(rows)
 
     turn = F.coalesce(F.col("conv_id").cast("string"), F.lit("null")).alias("conv")
     return (
@@ -105,51 +115,44 @@ def example_frame(rows: list[tuple]) -> pd.DataFrame:
 
 
 def with_context(examples: DataFrame) -> DataFrame:
-    """Examples with ``context``, the whole text before them, for the conversations that ``examples`` holds.
-
-    Written out, contexts grow with the square of a conversation's turns: select conversations first.
-    """
-    before = examples.select("conv_id", F.col("example").alias("earlier"), F.col("text").alias("piece"))
-    rows = examples.where("loss_start is not null").alias("e")
-    pairs = rows.join(before.alias("b"), F.expr("e.conv_id <=> b.conv_id and b.earlier < e.example"), "left")
-    keys = ["example", "text", "loss_start", "loss_end"]
-    pieces = F.sort_array(F.collect_list(F.when(F.col("piece").isNotNull(), F.struct("earlier", "piece"))))
-    return pairs.groupBy("e.conv_id", *keys).agg(F.array_join(F.transform(pieces, lambda p: p["piece"]), "").alias("context"))
+    """The examples that have something to train on, each with its whole context."""
+    keys = ("conv_id", "example", "text", "loss_start", "loss_end", "context")
+    return examples.where("loss_start is not null").select(*keys)
 
 
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """Per conversation, what reading the formatted examples back gives.
 
-    Takes the rows of :func:`chat_examples` as they come, sorted within tasks.  Digests are chains over a
-    conversation's turns, so each is computed in one pass that keeps only the digest's state.
+    Takes the rows of :func:`chat_examples` as they come, sorted within tasks.  Turns are read from a
+    conversation's last row, whose context and text hold all of it; replies from the loss range of each.
     """
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [c.split()[0] for c in DIGESTS.split(", ")]
-        last: list | None = None
+        conv, whole, loss, loss_chars, trained = None, None, hashlib.sha256(), 0, 0
 
-        def row(d: list) -> tuple:
-            return d[0], d[1], d[2].hexdigest(), d[3], d[4].hexdigest(), d[5], d[6]
+        def row() -> tuple:
+            turns = parsed_turns(whole)
+            said = hashlib.sha256()
+            for role, text in turns:
+                said.update(f"{role}\n{text}\n".encode())
+            return conv, len(turns), said.hexdigest(), loss_chars, loss.hexdigest(), len(whole), trained
 
         for frame in frames:
             rows = []
-            columns = (frame[c] for c in ("conv_id", "example", "text", "loss_start", "loss_end"))
-            for conv_id, example, text, start, end in zip(*columns, strict=True):
-                if last is None or example == 0:
-                    if last:
-                        rows.append(row(last))
-                    last = [None if pd.isna(conv_id) else int(conv_id), 0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
-                for role, said in parsed_turns(text):
-                    last[1] += 1
-                    last[2].update(f"{role}\n{said}\n".encode())
+            columns = (frame[c] for c in ("conv_id", "example", "context", "text", "loss_start", "loss_end"))
+            for conv_id, example, context, text, start, end in zip(*columns, strict=True):
+                if example == 0:
+                    if whole is not None:
+                        rows.append(row())
+                    conv, loss, loss_chars, trained = None if pd.isna(conv_id) else int(conv_id), hashlib.sha256(), 0, 0
+                whole = context + text
                 if not pd.isna(start):
-                    reply = unescaped(text[int(start) : int(end)])
-                    last[3] += len(reply)
-                    last[4].update(reply.encode())
-                    last[6] += 1
-                last[5] += len(text)
+                    reply = unescaped(whole[len(context) + int(start) : len(context) + int(end)])
+                    loss.update(reply.encode())
+                    loss_chars, trained = loss_chars + len(reply), trained + 1
             yield pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
-        if last:
-            yield pd.DataFrame([row(last)], columns=names).astype({"conv_id": "Int64"})
+        if whole is not None:
+            yield pd.DataFrame([row()], columns=names).astype({"conv_id": "Int64"})
 
     return examples.mapInPandas(read, DIGESTS)

@@ -282,6 +282,15 @@ def test_chat_round_trip(spark):
     assert (digests[1].n_turns, digests[1].loss_chars, digests[2].loss_chars) == (5, len(nasty) + 1, 0)
 
 
+def test_chat_examples_hold_the_whole_conversation(spark):
+    # Made-up turns.
+    turns = [(1, k, ("user", "assistant")[k % 2], f"turn {k}") for k in range(7)]
+    examples = chat_examples(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    said = [(role, text) for _, _, role, text in turns]
+    assert [parsed_turns(r.context + r.text) for r in examples] == [said[:2], said[:4], said[:6], said]
+    assert [len(r.context) == r.prefix_chars for r in examples] == [True] * 4
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_pieces(documents, texts):
     path = model_path()
