@@ -47,8 +47,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     Of rows that repeat an id one stays.  Documents without an id are kept.
     """
     groups = stored(simhash_groups(docs), "near-duplicates")
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
+    # Ids grow with the corpus, so they are never broadcast.
+    copies = groups.where("component_id != doc_id").select("doc_id").distinct().hint("merge")
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id").hint("merge")
     first = docs.join(copies, "doc_id", "left_anti")
     single = first.join(repeated, "doc_id", "left_anti")
     return single.union(first.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
