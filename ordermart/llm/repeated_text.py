@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,13 +122,35 @@ def opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(row["data"], np.uint8), np.array(row["bounds"], np.int64), ids
 
 
-def by_shard(mark: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(shard, indices) of the runs that go to each shard."""
+def by_shard(mark: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the runs by shard, each shard's bounds in it, and the shards that get any."""
     shard = (mark % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
-        if part.size:
-            yield int(shard[part[0]]), part
+    bounds = group_bounds(shard[order])
+    return order, bounds, shard[order][bounds[:-1]]
+
+
+def group_bounds(keys: np.ndarray) -> np.ndarray:
+    """Where each group of equal neighbours in ``keys`` begins, and where the last one ends."""
+    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True][: len(keys) + 1])
+
+
+def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each part of ``values`` as one binary value.
+
+    Every block sends a row to every shard, so their number grows with the square of the text: rows are
+    cut from one buffer, never built one by one.
+    """
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def gathered(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The ranges of ``values`` one after another, taken in slices, as their positions need more room."""
+    part = np.cumsum(size) // SLICE
+    cuts = group_bounds(part)
+    parts = [values[ranges(first[a:b], size[a:b])] for a, b in zip(cuts, cuts[1:], strict=False)]
+    return np.concatenate([values[:0], *parts])
 
 
 def filed_runs(blocks: DataFrame, shards: int, found: DataFrame | None = None) -> DataFrame:
@@ -144,11 +167,9 @@ def filed_runs(blocks: DataFrame, shards: int, found: DataFrame | None = None) -
                 own, _ = runs.earliest()
                 runs = runs.windows(data, own[np.isin(runs.text[own], flagged(row["found"], "split"))])
             own, _ = runs.earliest()
-            out = [
-                {"shard": shard, "block": row["block"], "marks": runs.mark[own[k]].tobytes(), "runs": runs.text[own[k]].tobytes(), "docs": runs.ids[own[k]].tobytes()}
-                for shard, k in by_shard(runs.mark[own], shards)
-            ]
-            yield pa.RecordBatch.from_pylist(out, FILED)
+            order, bounds, shard = by_shard(runs.mark[own], shards)
+            packs = [binaries(values[own[order]], bounds) for values in (runs.mark, runs.text, runs.ids)]
+            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(np.full(len(shard), row["block"])), *packs], schema=FILED)
 
     if found is not None:
         some = found.where(F.expr("position(X'01' in split) > 0")).groupBy("block")
@@ -170,12 +191,12 @@ def flagged(rows: list[dict] | None, name: str) -> np.ndarray:
 
 
 def joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
-    return packed(table.select([column]).to_pylist(), column, kind)
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
 
 
 def owners(table: pa.Table, column: str) -> np.ndarray:
     """The table row of each packed 8-byte value."""
-    return np.repeat(np.arange(len(table)), [len(x) // 8 for x in table.column(column).to_pylist()])
+    return np.repeat(np.arange(len(table)), pc.binary_length(table.column(column)).to_numpy() // 8)
 
 
 def compare_runs(table: pa.Table) -> pa.Table:
@@ -198,12 +219,10 @@ def compare_runs(table: pa.Table) -> pa.Table:
     order, lowest, mixed, hot = order[kept], lowest[kept], mixed[kept], hot[kept]
     by_row = np.argsort(row[order], kind="stable")
     order, lowest, mixed, hot = order[by_row], lowest[by_row], mixed[by_row], hot[by_row]
-    blocks, out = table.column("block").to_pylist(), []
-    for part in np.split(np.arange(len(order)), np.flatnonzero(np.diff(row[order])) + 1):
-        if part.size:
-            flags = {"compare": (mixed & ~hot)[part].tobytes(), "split": (mixed & hot)[part].tobytes()}
-            out.append({"block": blocks[row[order[part[0]]]], "runs": text[order[part]].tobytes(), "lowest": lowest[part].tobytes(), **flags})
-    return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), *((name, pa.binary()) for name in ("runs", "lowest", "compare", "split"))]))
+    bounds = group_bounds(row[order])
+    blocks = table.column("block").to_numpy()[row[order][bounds[:-1]]]
+    packs = [binaries(values, bounds) for values in (text[order], lowest, mixed & ~hot, mixed & hot)]
+    return pa.Table.from_arrays([pa.array(blocks), *packs], names=["block", "runs", "lowest", "compare", "split"])
 
 
 def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -221,15 +240,13 @@ def texts_to_compare(blocks: DataFrame, found: DataFrame, shards: int) -> DataFr
             runs = window_runs(data, bounds, ids)
             wanted = flagged(row["found"], "compare")
             own, _ = runs.earliest()
-            own, out = own[np.isin(runs.text[own], wanted)], []
-            for shard, k in by_shard(runs.mark[own], shards):
-                k = own[k]
-                size = runs.last[k] + WINDOW - runs.first[k]
-                out.append({
-                    "shard": shard, "block": row["block"], "runs": runs.text[k].tobytes(), "docs": runs.ids[k].tobytes(),
-                    "sizes": size.tobytes(), "data": data[ranges(runs.first[k], size)].tobytes(),
-                })
-            yield pa.RecordBatch.from_pylist(out, PICKED)
+            own = own[np.isin(runs.text[own], wanted)]
+            order, bounds, shard = by_shard(runs.mark[own], shards)
+            k = own[order]
+            size = runs.last[k] + WINDOW - runs.first[k]
+            packs = [binaries(values, bounds) for values in (runs.text[k], runs.ids[k], size)]
+            packs.append(binaries(gathered(data, runs.first[k], size), np.r_[0, np.cumsum(size)][bounds]))
+            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(np.full(len(shard), row["block"])), *packs], schema=PICKED)
 
     both = blocks.join(found.groupBy("block").agg(F.collect_list(F.struct("runs", "compare")).alias("found")), "block")
     return both.mapInArrow(pick, "shard long, block long, runs binary, docs binary, sizes binary, data binary")
@@ -245,7 +262,7 @@ def earliest_documents(table: pa.Table) -> pa.Table:
     least a window long.
     """
     text, doc, size = joined(table, "runs", np.uint64), joined(table, "docs", np.int64), joined(table, "sizes", np.int64)
-    data = np.concatenate([np.frombuffer(x, np.uint8) for x in table.column("data").to_pylist()])
+    data = joined(table, "data", np.uint8)
     start = np.r_[0, np.cumsum(size)[:-1]]
     order = np.lexsort((doc, text))
     new = np.r_[True, np.diff(text[order]) != 0]
@@ -270,12 +287,11 @@ def earliest_documents(table: pa.Table) -> pa.Table:
     lows = np.minimum.reduceat(doc[one][owner[sorted_starts]], np.flatnonzero(fresh))
     low = np.zeros(len(whole), np.int64)
     low[sorted_starts] = lows[np.cumsum(fresh) - 1]
-    out, row = [], owners(table, "runs")
-    blocks = table.column("block").to_pylist()
-    for part in np.split(np.arange(len(text)), np.flatnonzero(np.diff(row)) + 1):
-        k = place[part]
-        out.append({"block": blocks[row[part[0]]], "runs": text[part].tobytes(), "sizes": windows[k].tobytes(), "lows": low[ranges(begin[k], windows[k])].tobytes()})
-    return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("runs", pa.binary()), ("sizes", pa.binary()), ("lows", pa.binary())]))
+    row = owners(table, "runs")
+    bounds, size = group_bounds(row), windows[place]
+    lows = binaries(gathered(low, begin[place], size), np.r_[0, np.cumsum(size)][bounds])
+    blocks = table.column("block").to_numpy()[row[bounds[:-1]]]
+    return pa.Table.from_arrays([pa.array(blocks), binaries(text, bounds), binaries(size, bounds), lows], names=["block", "runs", "sizes", "lows"])
 
 
 def covered_bytes(row: dict) -> np.ndarray:

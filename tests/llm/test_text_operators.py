@@ -14,13 +14,16 @@ import sentencepiece
 import xxhash
 from tests.llm.conftest import sentence
 
+from ordermart.llm import repeated_text
 from ordermart.llm.chat_examples import chat_examples, conversation_digests, parsed_turns, with_context
 from ordermart.llm.decontamination import find_benchmark_copies
 from ordermart.llm.license_scan import scan_licenses
 from ordermart.llm.paragraphs import repeated_paragraphs
 from ordermart.llm.pieces import PieceCodec, decode_pieces, encode_pieces, model_path
 from ordermart.llm.quality_rules import apply_quality_rules
-from ordermart.llm.repeated_text import FOUND, HOT_RUNS, compare_runs, filed_runs, remove_repeated_text, text_blocks, texts_to_compare
+from ordermart.llm.repeated_text import (
+    FOUND, HOT_RUNS, SLICE, binaries, by_shard, compare_runs, filed_runs, gathered, remove_repeated_text, text_blocks, texts_to_compare,
+)
 from ordermart.llm.simhash import simhash_groups
 from ordermart.llm.suffix_order import suffix_order
 from ordermart.llm.surrogates import replace_personal_data
@@ -93,6 +96,23 @@ def test_repeated_text_is_removed(documents, texts):
     assert found[40].n_removed == found[40].n_bytes > 0
 
 
+def test_repeated_text_over_many_shards(documents, texts, monkeypatch):
+    whole = {tuple(r) for r in remove_repeated_text(documents).collect()}
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", sum(len((t or "").encode()) for t in texts.values()) // 8)
+    assert {tuple(r) for r in remove_repeated_text(documents).collect()} == whole
+
+
+def test_rows_for_shards_are_cut_from_one_buffer():
+    marks = np.random.default_rng(3).integers(0, 1 << 60, 2000, np.uint64)
+    order, bounds, shards = by_shard(marks, 300)
+    rows = binaries(marks[order], bounds)
+    assert rows.buffers()[2].size == marks.nbytes
+    assert dict(zip(shards.tolist(), rows.to_pylist(), strict=True)) == {s: marks[marks % 300 == s].tobytes() for s in set((marks % 300).tolist())}
+    assert len(binaries(marks[:0], by_shard(marks[:0], 300)[1])) == 0
+    values, first, size = np.arange(SLICE), np.array([5, 0, 7]), np.array([SLICE - 5, SLICE, 2])
+    assert (gathered(values, first, size) == np.r_[values[5:], values, 7, 8]).all()
+
+
 def test_frequent_string_in_ever_new_surroundings(spark):
     """All runs around one string have the same least hash; they are spread, and repeats among them still go."""
     rng = random.Random(6)
