@@ -49,6 +49,16 @@ def _match(keys: list[str], left: DataFrame, right: DataFrame, how: str) -> Data
     return left.join(renamed, cond, how)
 
 
+def paid_order_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The orders mart rows of ``orders``, where ``payments`` may hold those of many other orders too.
+
+    Payments are summed before they meet the orders, so an order with very many of them is one row in
+    the join.  When the orders are few, Spark broadcasts their ids and drops other payments before the sum.
+    """
+    ids = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    return marts.order_facts(orders, marts.payments_by_method(payments).join(ids, on="order_id", how="left_semi"))
+
+
 def apply_batch(log: BatchLog, new_orders: DataFrame, new_payments: DataFrame, mark: str,
                 mart: bool = True, daily: bool = False) -> int:
     """Fold one batch of staged order and payment rows into the state and commit it; returns its number."""
@@ -68,17 +78,12 @@ def apply_batch(log: BatchLog, new_orders: DataFrame, new_payments: DataFrame, m
         ["order_id"], history(ORDER_ROWS, STG_ORDER_SCHEMA, new_orders, True), touched, "left_semi"
     )
 
-    def facts_of(orders: DataFrame, payments: DataFrame) -> DataFrame:
-        paid = payments.join(orders.select("order_id").where(F.col("order_id").isNotNull()).distinct(),
-                             on="order_id", how="left_semi")
-        return marts.order_facts(orders, marts.payments_by_method(paid))
-
     if mart:
         current = log.read_bucketed(MART, MART_SCHEMA).withColumn("_b", bucket_of(F.col("order_id"), MART_BUCKETS))
         buckets = touched.select(bucket_of(F.col("order_id"), MART_BUCKETS).alias("_b")).distinct()
         kept = _match(["order_id"], current.join(buckets, on="_b", how="left_semi"), touched, "left_anti")
         touched_payments = history(PAYMENT_ROWS, STG_PAYMENT_SCHEMA, new_payments, True)
-        rewritten = kept.drop("_b").unionByName(facts_of(touched_orders, touched_payments))
+        rewritten = kept.drop("_b").unionByName(paid_order_facts(touched_orders, touched_payments))
         log.write(MART, n, rewritten, bucket_by="order_id", buckets=MART_BUCKETS)
     if daily:
         dates = touched_orders.select("order_date").distinct()
@@ -86,7 +91,7 @@ def apply_batch(log: BatchLog, new_orders: DataFrame, new_payments: DataFrame, m
             ["order_date"], history(ORDER_ROWS, STG_ORDER_SCHEMA, new_orders, False), dates, "left_semi"
         )
         day_payments = history(PAYMENT_ROWS, STG_PAYMENT_SCHEMA, new_payments, False)
-        recomputed = marts.daily_revenue(facts_of(day_orders, day_payments))
+        recomputed = marts.daily_revenue(paid_order_facts(day_orders, day_payments))
         current_daily = log.read_latest(DAILY, DAILY_SCHEMA)
         log.write(DAILY, n, _match(["order_date"], current_daily, dates, "left_anti").unionByName(recomputed))
     log.write(ORDER_ROWS, n, new_orders, bucket_by="order_id", buckets=MART_BUCKETS)

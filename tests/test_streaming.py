@@ -87,6 +87,22 @@ def test_incremental_marts_restart(spark, small, scratch):
     _same(again, mart)
 
 
+def test_payments_are_summed_before_they_meet_orders(spark):
+    """One order may hold a tenth of all payments; a join would gather all their rows in one task."""
+    orders = spark.createDataFrame([(1, 7, None, "placed"), (2, 7, None, "placed")], incremental.STG_ORDER_SCHEMA)
+    payments = spark.range(3000).selectExpr(
+        "id payment_id", "if(id < 2900, 1, id) order_id", "'coupon' payment_method", "cast(0.5 as decimal(18,2)) amount"
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = incremental.paid_order_facts(orders, payments)
+        plan = facts._jdf.queryExecution().optimizedPlan().toString()
+        assert {r.order_id: r.amount for r in facts.collect()} == {1: 1450, 2: 0}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("LeftSemi") < plan.index("sum(")
+
+
 def test_incremental_report_restart(spark, small, scratch):
     tables = read_change_tables(spark, small)
     target = os.path.join(scratch, "report")
