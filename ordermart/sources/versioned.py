@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.session import write_parquet
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("n", T.LongType(), False),
     T.StructField("mark", T.StringType(), True),
@@ -103,12 +105,11 @@ class BatchLog:
         """Write batch ``n``'s part of ``table``; with ``bucket_by`` (a column name or list) it is bucketed."""
         out = f"{self.path}/{table}/n={n}"
         if bucket_by is None:
-            df.write.mode("overwrite").parquet(out)
+            write_parquet(df, out, "overwrite")
         else:
             keys = [bucket_by] if isinstance(bucket_by, str) else list(bucket_by)
-            df.withColumn("bucket", bucket_of([F.col(k) for k in keys], buckets)).write.mode(
-                "overwrite"
-            ).partitionBy("bucket").parquet(out)
+            bucketed = df.withColumn("bucket", bucket_of([F.col(k) for k in keys], buckets))
+            write_parquet(bucketed, out, "overwrite", ["bucket"])
 
     def commit(self, n: int, mark: str | None) -> None:
         self.spark.createDataFrame([(n, mark)], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
